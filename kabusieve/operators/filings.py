@@ -30,35 +30,53 @@ def filter_quarterly(statements: DataFrame) -> DataFrame:
     return statements.where(F.col("doc_type").contains(PERIOD_DOC_MARKER))
 
 
+def _filed(filings: DataFrame) -> DataFrame:
+    return filings.where(F.col("disclosure_no").isNotNull() & F.col("code").isNotNull()
+                         & F.col("period_end").isNotNull())
+
+
+def _newest(cols: list, when=None):
+    """max(struct(disclosure_no, ...)): the newest filing of a group, optionally among ``when`` rows."""
+    rest = [c for c in cols if c not in ("disclosure_no", "code", "period_end")]
+    row = F.struct("disclosure_no", *[F.col(c).alias(c) for c in rest])
+    return F.max(row if when is None else F.when(when, row))
+
+
+def _unpack(df: DataFrame, struct_col: str, cols: list) -> DataFrame:
+    return df.select(*[F.col(c) if c in ("code", "period_end") else F.col(f"{struct_col}.{c}").alias(c)
+                       for c in cols])
+
+
 def newest_per_period(filings: DataFrame) -> DataFrame:
     """One row per (code, period_end): the highest disclosure_no.
 
-    Expressed as ``max(struct(disclosure_no, ...))`` so that Spark combines
-    map-side before the shuffle; exact repeats collapse for free because rows
-    sharing a disclosure number are copies.
+    Rows sharing a disclosure number are copies, so exact repeats collapse.
+    Key columns come from the grouping keys, which keeps the aggregate's
+    hash partitioning visible to later operators.
     """
     cols = filings.columns
-    rest = [c for c in cols if c != "disclosure_no"]
-    best = (filings.where(F.col("disclosure_no").isNotNull() & F.col("code").isNotNull()
-                          & F.col("period_end").isNotNull())
-            .groupBy("code", "period_end")
-            .agg(F.max(F.struct("disclosure_no", *[F.col(c).alias(c) for c in rest])).alias("_r")))
-    return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+    best = _filed(filings).groupBy("code", "period_end").agg(_newest(cols).alias("_r"))
+    return _unpack(best, "_r", cols)
 
 
 class ResolvedFilings:
     """The annual and quarterly latest-revision sets of one statements table.
 
-    Both sets come from one scan and one hash partitioning by ``code``: the
-    revision aggregate (keyed by code and period end) and every later window
-    and per-company aggregate (keyed by code) reuse that partitioning, so the
-    whole fundamentals pipeline shuffles the filings once.
+    One aggregate per (code, period_end) picks both the newest period filing
+    and the newest full-year filing, over filings hash-partitioned by code
+    once; every later window and per-company aggregate is keyed by code and
+    reuses that partitioning, so the fundamentals pipeline scans and shuffles
+    the filings once.
     """
 
     def __init__(self, statements: DataFrame):
-        periods = filter_quarterly(statements).repartition("code")
-        self.quarterly = newest_per_period(periods)
-        self.annual = newest_per_period(filter_annual(periods))
+        cols = statements.columns
+        periods = _filed(filter_quarterly(statements)).repartition("code")
+        both = periods.groupBy("code", "period_end").agg(
+            _newest(cols).alias("_q"),
+            _newest(cols, F.col("doc_type") == ANNUAL_DOC_TYPE).alias("_a"))
+        self.quarterly = _unpack(both, "_q", cols)
+        self.annual = _unpack(both.where(F.col("_a").isNotNull()), "_a", cols)
 
     def tagged(self) -> DataFrame:
         cols = ["disclosure_no", "disclosed_date", "code", "period_type", "period_end",

@@ -10,11 +10,13 @@ ordering, so Spark computes them in a single sorted pass per code.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BY_DAY = Window.partitionBy("code").orderBy("trade_date")
+def by_day():
+    """Each code's bars in trading-day order."""
+    return Window.partitionBy("code").orderBy("trade_date")
 
 
 def _frame(n: int):
-    return BY_DAY.rowsBetween(-(n - 1), Window.currentRow)
+    return by_day().rowsBetween(-(n - 1), Window.currentRow)
 
 
 def rolling_mean(c: str, n: int) -> Column:
@@ -28,7 +30,7 @@ def rolling_std(c: str, n: int) -> Column:
 
 
 def pct_change(c: str, n: int) -> Column:
-    before = F.lag(c, n).over(BY_DAY)
+    before = F.lag(c, n).over(by_day())
     return F.when(before != 0, F.try_divide(F.col(c), before) - F.lit(1.0))
 
 
@@ -54,7 +56,7 @@ def volatility(quotes: DataFrame, window: int = 20, price: str = "adj_close") ->
 
 
 def _with_moves(p: DataFrame) -> DataFrame:
-    d = F.col("adj_close") - F.lag("adj_close").over(BY_DAY)
+    d = F.col("adj_close") - F.lag("adj_close").over(by_day())
     return (p.withColumn("_d", d)
             .withColumn("_gain", F.when(F.col("_d") > 0, F.col("_d")).when(F.col("_d").isNotNull(), F.lit(0.0)))
             .withColumn("_loss", F.when(F.col("_d") < 0, -F.col("_d")).when(F.col("_d").isNotNull(), F.lit(0.0))))

@@ -8,62 +8,51 @@ aggregation, one ``groupBy('code')`` instead of a chain of joins.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kabusieve.operators.screens import (
-    TIER_EPS_ONLY, TRAILING_SERIES, kept_periods, restrict_to)
-from kabusieve.operators.series import SERIES_COLUMNS, MetricSeries
+from kabusieve.operators import screens as sc
+from kabusieve.operators.screens import TIER_EPS_ONLY, TRAILING_SERIES
+from kabusieve.operators.series import MetricSeries
 
 # Series of the latest-metrics table, in report order.
 LATEST_SERIES = ["eps_annual", "eps_quarter", "sales_annual", "sales_quarter", "roe"]
 
-
-def latest_metrics(metrics: MetricSeries) -> DataFrame:
-    """series, code, value, growth, period_end: each code's latest row of each series."""
-    parts = []
-    for name in LATEST_SERIES:
-        long = metrics.long(name)
-        best = long.groupBy("series", "code").agg(
-            F.max(F.struct("period_end", "value", "growth")).alias("_r"))
-        parts.append(best.select("series", "code", F.col("_r.value").alias("value"),
-                                 F.col("_r.growth").alias("growth"),
-                                 F.col("_r.period_end").alias("period_end")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+# Series -> (per-company table, value column, growth column or None, period column)
+_LATEST_SOURCES = {
+    "eps_annual": ("annual", "eps_annual", "eps_annual_growth", "eps_annual_date"),
+    "eps_quarter": ("quarter", "eps_quarter", "eps_quarter_growth", "eps_quarter_date"),
+    "sales_annual": ("annual", "sales_annual", "sales_annual_growth", "sales_annual_date"),
+    "sales_quarter": ("quarter", "sales_quarter", "sales_quarter_growth", "sales_quarter_date"),
+    "roe": ("annual", "roe", None, "roe_date"),
+}
 
 
-def trailing_growth_stats(metrics: MetricSeries, n: int = 3) -> DataFrame:
-    """series, code, growth_min, growth_mean, growth_max over the ``n`` latest periods."""
-    parts = []
-    for name in TRAILING_SERIES:
-        kept = kept_periods(metrics, name, n)
-        parts.append(kept.groupBy("series", "code").agg(
-            F.min("growth").alias("growth_min"), F.avg("growth").alias("growth_mean"),
-            F.max("growth").alias("growth_max")))
+def _union(parts):
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _pick(series: str, column: str, alias: str):
-    return F.max(F.when(F.col("series") == series, F.col(column))).alias(alias)
-
-
-def latest_wide(latest: DataFrame, fields: list) -> DataFrame:
-    """code plus one column per (series, field) where fields are (series, column, alias)."""
-    return latest.groupBy("code").agg(*[_pick(s, c, a) for s, c, a in fields])
+def latest_metrics(metrics: MetricSeries) -> DataFrame:
+    """series, code, value, growth, period_end: each code's latest row of each series."""
+    tables = {"annual": sc.annual_stats(metrics), "quarter": sc.quarter_stats(metrics)}
+    parts = []
+    for name in LATEST_SERIES:
+        table, value, growth, period = _LATEST_SOURCES[name]
+        parts.append(tables[table].select(
+            F.lit(name).alias("series"), "code", F.col(value).alias("value"),
+            (F.col(growth) if growth else F.lit(None).cast("double")).alias("growth"),
+            F.col(period).alias("period_end")))
+    return _union(parts)
 
 
-def _latest_fields(with_dates=("eps_annual", "eps_quarter", "sales_annual", "sales_quarter", "roe")):
-    fields = []
-    for name in LATEST_SERIES:
-        fields.append((name, "value", name))
-        if name != "roe":
-            fields.append((name, "growth", f"{name}_growth"))
-        if name in with_dates:
-            fields.append((name, "period_end", f"{name}_date"))
-    return fields
+def trailing_growth_stats(metrics: MetricSeries) -> DataFrame:
+    """series, code, growth_min, growth_mean, growth_max over the latest kept periods."""
+    tables = {"eps_annual": sc.annual_stats(metrics), "eps_quarter": sc.quarter_stats(metrics),
+              "sales_quarter": sc.quarter_stats(metrics)}
+    return _union([tables[name].select(
+        F.lit(name).alias("series"), "code",
+        *[F.col(f"{name}_growth_{k}").alias(f"growth_{k}") for k in ("min", "mean", "max")])
+        for name in TRAILING_SERIES])
 
 
 REPORT_COLUMNS = [
@@ -91,15 +80,19 @@ def _company(listed: DataFrame) -> DataFrame:
 
 
 def consolidated_report(metrics: MetricSeries, screen: DataFrame, listed: DataFrame) -> DataFrame:
-    """The 28-column report of every selected company that is listed."""
+    """The 28-column report of every selected company that is listed.
+
+    ``screen`` holds code and tier; the metric columns come from the
+    per-company statistics, one row per code.
+    """
+    stats = sc.company_stats(metrics, how="inner").drop("tier")
     selected = screen.select("code", "tier").join(_company(listed), "code")
-    latest = latest_wide(restrict_to(latest_metrics(metrics), screen), _latest_fields())
-    stats = trailing_growth_stats(metrics)
-    stats = restrict_to(stats, screen).groupBy("code").agg(*[
-        _pick(s, f"growth_{k}", f"{s}_growth_{k}")
-        for s in TRAILING_SERIES for k in ("min", "mean", "max")])
-    report = selected.join(latest, "code", "left").join(stats, "code", "left")
-    return report.select(*REPORT_COLUMNS)
+    return selected.join(stats, "code", "left").select(*REPORT_COLUMNS)
+
+
+def screen_report(metrics: MetricSeries, listed: DataFrame) -> DataFrame:
+    """The growth screen's report in one pass: statistics, screen flags and company join."""
+    return sc.screened(metrics).join(_company(listed), "code").select(*REPORT_COLUMNS)
 
 
 def report_order(report: DataFrame) -> DataFrame:
@@ -109,18 +102,14 @@ def report_order(report: DataFrame) -> DataFrame:
 
 def watchlist_metrics(metrics: MetricSeries, codes: DataFrame, listed: DataFrame) -> DataFrame:
     """15 latest-metric columns for the listed codes of a watch list."""
-    watch = codes.select("code").distinct()
-    company = _company(listed).join(watch, "code", "left_semi")
-    latest = latest_wide(restrict_to(latest_metrics(metrics), watch),
-                         _latest_fields(with_dates=("eps_annual", "eps_quarter")))
-    return company.join(latest, "code", "left").select(*WATCHLIST_COLUMNS)
+    company = _company(listed).join(codes.select("code"), "code", "left_semi")
+    return company.join(sc.company_stats(metrics), "code", "left").select(*WATCHLIST_COLUMNS)
 
 
 def listed_metrics(metrics: MetricSeries, listed: DataFrame) -> DataFrame:
     """Every listed company with the latest value of each series (null when absent)."""
-    latest = latest_wide(latest_metrics(metrics), [(s, "value", s) for s in LATEST_SERIES])
     return (listed.select("code", "company_name", "sector17_name", "market_code")
-            .join(latest, "code", "left")
+            .join(sc.company_stats(metrics), "code", "left")
             .select("code", "company_name", "sector17_name", "market_code", *LATEST_SERIES))
 
 

@@ -2,8 +2,10 @@
 
 Growth is computed over each company's full history first; only then are the
 latest ``n`` periods kept (trimming first would lose the oldest growth).
-Every screen is one aggregation per company over the kept rows, on data that
-is already hash-partitioned by code.
+Each report set (annual, quarterly) is summarised by one aggregation per
+company over its windowed series; every screen, the report and the latest
+metrics are read from those two per-company tables.  All of it runs on the
+filings' single hash partitioning by code.
 """
 
 from dataclasses import dataclass
@@ -33,13 +35,15 @@ class ScreenRules:
 DEFAULT_RULES = ScreenRules()
 
 
-def last_n_periods(series: DataFrame, n: int = 3) -> DataFrame:
-    """Rows in each code's ``n`` latest distinct period ends, with ``recency`` (1 = latest).
-
-    ``dense_rank() <= n`` lets Spark apply its per-group limit before the window.
-    """
+def with_recency(series: DataFrame) -> DataFrame:
+    """Add ``recency``: 1 for a code's latest distinct period end, 2 for the one before, ..."""
     w = Window.partitionBy("code").orderBy(F.col("period_end").desc())
-    return series.withColumn("recency", F.dense_rank().over(w)).where(F.col("recency") <= n)
+    return series.withColumn("recency", F.dense_rank().over(w))
+
+
+def last_n_periods(series: DataFrame, n: int = 3) -> DataFrame:
+    """Rows in each code's ``n`` latest distinct period ends (``dense_rank() <= n``)."""
+    return with_recency(series).where(F.col("recency") <= n)
 
 
 def kept_periods(metrics: MetricSeries, name: str, n: int = 3) -> DataFrame:
@@ -62,104 +66,148 @@ def _strictly_increasing(values: Column) -> Column:
                  lambda i: F.element_at(values, i) > F.element_at(values, i - 1)))
 
 
-def _accelerating(diff: str = "eps_diff") -> Column:
-    """Aggregate: every kept difference is non-null and they strictly increase.
+def annual_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
+    """One row per code of the annual set: kept-period statistics and latest values."""
+    base = with_recency(metrics.annual)
+    kept = F.col("recency") <= rules.periods
+
+    def k(c):
+        return F.when(kept, F.col(c))
+
+    def latest(c):
+        return F.max(F.when(F.col("recency") == 1, F.col(c)))
+
+    return base.groupBy("code").agg(
+        F.min(k("eps")).alias("eps_annual_min_eps"),
+        F.min(k("eps_growth")).alias("eps_annual_growth_min"),
+        F.avg(k("eps_growth")).alias("eps_annual_growth_mean"),
+        F.max(k("eps_growth")).alias("eps_annual_growth_max"),
+        latest("eps").alias("eps_annual"), latest("eps_growth").alias("eps_annual_growth"),
+        F.max("period_end").alias("eps_annual_date"),
+        latest("sales").alias("sales_annual"), latest("sales_growth").alias("sales_annual_growth"),
+        F.max("period_end").alias("sales_annual_date"),
+        latest("roe").alias("roe"), F.max("period_end").alias("roe_date"))
+
 
-    The kept rows of a code number at most ``periods``, so collecting them is bounded.
+def quarter_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
+    """One row per code of the quarterly set: kept-period statistics and latest values.
+
+    ``eps_quarter_accelerating``: every kept EPS difference is non-null and
+    they strictly increase from the oldest kept period to the newest.  At most
+    ``periods`` differences per code are collected, so the array is bounded.
     """
-    ordered = F.array_sort(F.collect_list(F.struct(F.col("period_end"), F.col(diff).alias("d"))))
+    base = with_recency(metrics.quarter)
+    kept = F.col("recency") <= rules.periods
+
+    def k(c):
+        return F.when(kept, F.col(c))
+
+    def latest(c):
+        return F.max(F.when(F.col("recency") == 1, F.col(c)))
+
+    ordered = F.array_sort(F.collect_list(F.when(kept, F.struct(F.col("period_end"), F.col("eps_diff").alias("d")))))
     diffs = F.transform(ordered, lambda s: s["d"])
-    all_present = F.count(F.col(diff)) == F.count(F.lit(1))
-    return all_present & F.coalesce(_strictly_increasing(diffs), F.lit(False))
+    all_present = F.count(k("eps_diff")) == F.count(F.when(kept, F.lit(1)))
+    return base.groupBy("code").agg(
+        F.min(k("eps")).alias("eps_quarter_min_eps"),
+        F.min(k("eps_growth")).alias("eps_quarter_growth_min"),
+        F.avg(k("eps_growth")).alias("eps_quarter_growth_mean"),
+        F.max(k("eps_growth")).alias("eps_quarter_growth_max"),
+        (all_present & F.coalesce(_strictly_increasing(diffs), F.lit(False))).alias("eps_quarter_accelerating"),
+        latest("eps").alias("eps_quarter"), latest("eps_growth").alias("eps_quarter_growth"),
+        F.max("period_end").alias("eps_quarter_date"),
+        F.min(k("sales_growth")).alias("sales_quarter_growth_min"),
+        F.avg(k("sales_growth")).alias("sales_quarter_growth_mean"),
+        F.max(k("sales_growth")).alias("sales_quarter_growth_max"),
+        latest("quarter_sales").alias("sales_quarter"), latest("sales_growth").alias("sales_quarter_growth"),
+        F.max("period_end").alias("sales_quarter_date"))
 
 
-def eps_annual_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
-    kept = last_n_periods(metrics.eps_annual, rules.periods)
-    return kept.groupBy("code").agg(
-        F.min("eps").alias("min_eps"), F.min("eps_growth").alias("min_growth"),
-        F.max("period_end").alias("latest_period_end"))
+def eps_annual_pass(rules: ScreenRules = DEFAULT_RULES) -> Column:
+    return F.coalesce((F.col("eps_annual_min_eps") > 0)
+                      & (F.col("eps_annual_growth_min") > rules.eps_growth_min), F.lit(False))
 
 
-def screen_eps_annual(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
-    """Annual EPS positive and growing more than 25% in each of the last three years."""
-    return (eps_annual_stats(metrics, rules)
-            .where((F.col("min_eps") > 0) & (F.col("min_growth") > rules.eps_growth_min)))
+def eps_quarter_pass(rules: ScreenRules = DEFAULT_RULES) -> Column:
+    return F.coalesce((F.col("eps_quarter_min_eps") > 0)
+                      & (F.col("eps_quarter_growth_min") > rules.eps_growth_min)
+                      & F.col("eps_quarter_accelerating"), F.lit(False))
+
+
+def sales_pass(rules: ScreenRules = DEFAULT_RULES) -> Column:
+    return (F.coalesce(F.col("sales_quarter_growth_min") > 0, F.lit(False))
+            | F.coalesce(F.col("sales_quarter_growth") > rules.sales_latest_growth_min, F.lit(False)))
+
+
+def roe_pass(rules: ScreenRules = DEFAULT_RULES) -> Column:
+    return F.coalesce(F.col("roe") > rules.roe_min, F.lit(False))
 
 
-def eps_quarter_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
-    kept = last_n_periods(metrics.eps_quarter, rules.periods)
-    return kept.groupBy("code").agg(
-        F.min("eps").alias("min_eps"), F.min("eps_growth").alias("min_growth"),
-        F.max("period_end").alias("latest_period_end"),
-        _accelerating("eps_diff").alias("accelerating"))
+def screen_eps_annual(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
+    """Annual EPS positive and growing more than 25% in each of the last three years."""
+    return annual_stats(metrics, rules).where(eps_annual_pass(rules)).select(
+        "code", F.col("eps_annual_min_eps").alias("min_eps"), F.col("eps_annual_growth_min").alias("min_growth"),
+        F.col("eps_annual_date").alias("latest_period_end"))
 
 
 def growth_accelerating(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
     """code, accelerating: quarterly EPS increases strictly grow over the kept periods."""
-    return eps_quarter_stats(metrics, rules).select("code", "accelerating")
+    return quarter_stats(metrics, rules).select("code", F.col("eps_quarter_accelerating").alias("accelerating"))
 
 
 def screen_eps_quarterly(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
     """Quarterly EPS positive, growing over 25% each period, with growing increments."""
-    return (eps_quarter_stats(metrics, rules)
-            .where((F.col("min_eps") > 0) & (F.col("min_growth") > rules.eps_growth_min)
-                   & F.col("accelerating"))
-            .select("code", "min_eps", "min_growth", "latest_period_end"))
-
-
-def sales_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
-    kept = last_n_periods(metrics.sales_quarter, rules.periods)
-    return kept.groupBy("code").agg(
-        F.min("sales_growth").alias("min_growth"),
-        F.max(F.when(F.col("recency") == 1, F.col("sales_growth"))).alias("latest_growth"))
+    return quarter_stats(metrics, rules).where(eps_quarter_pass(rules)).select(
+        "code", F.col("eps_quarter_min_eps").alias("min_eps"), F.col("eps_quarter_growth_min").alias("min_growth"),
+        F.col("eps_quarter_date").alias("latest_period_end"))
 
 
 def screen_sales(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
     """Single-quarter sales grew every kept quarter, or grew over 25% in the latest."""
-    passes = (F.coalesce(F.col("min_growth") > 0, F.lit(False))
-              | F.coalesce(F.col("latest_growth") > rules.sales_latest_growth_min, F.lit(False)))
-    return sales_stats(metrics, rules).where(passes)
-
-
-def latest_roe(metrics: MetricSeries) -> DataFrame:
-    best = metrics.roe.groupBy("code").agg(F.max(F.struct("period_end", "roe")).alias("_r"))
-    return best.select("code", F.col("_r.roe").alias("roe"), F.col("_r.period_end").alias("period_end"))
+    return quarter_stats(metrics, rules).where(sales_pass(rules)).select(
+        "code", F.col("sales_quarter_growth_min").alias("min_growth"),
+        F.col("sales_quarter_growth").alias("latest_growth"))
 
 
 def screen_roe(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
     """Latest annual ROE strictly above 15%."""
-    return latest_roe(metrics).where(F.col("roe").isNotNull() & (F.col("roe") > rules.roe_min))
+    return annual_stats(metrics, rules).where(roe_pass(rules)).select(
+        "code", "roe", F.col("roe_date").alias("period_end"))
+
+
+def company_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES, how: str = "full_outer") -> DataFrame:
+    """Annual and quarterly per-company statistics side by side, with the four screen flags."""
+    both = annual_stats(metrics, rules).join(quarter_stats(metrics, rules), "code", how)
+    return both.withColumns({
+        "pass_eps_annual": eps_annual_pass(rules), "pass_eps_quarter": eps_quarter_pass(rules),
+        "pass_sales": sales_pass(rules), "pass_roe": roe_pass(rules)})
+
+
+def tier_column() -> Column:
+    return F.when(F.col("pass_sales") & F.col("pass_roe"), F.lit(TIER_ALL)).otherwise(F.lit(TIER_EPS_ONLY))
+
+
+def screened(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
+    """Per-company statistics of the codes passing both EPS screens, with their tier."""
+    stats = company_stats(metrics, rules, how="inner")
+    return stats.where(F.col("pass_eps_annual") & F.col("pass_eps_quarter")).withColumn("tier", tier_column())
+
+
+def growth_screen(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
+    """code, tier for codes passing both EPS screens; 'all' when sales and ROE pass too."""
+    return screened(metrics, rules).select("code", "tier")
 
 
 def screen_flags(metrics: MetricSeries, universe: DataFrame,
                  rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
     """Per code of ``universe``: which of the four screens it passes, and all four."""
-    def flag(df: DataFrame, name: str) -> DataFrame:
-        return df.select("code", F.lit(True).alias(name))
-
-    out = universe.select("code").distinct()
-    for df, name in ((screen_eps_annual(metrics, rules), "eps_annual"),
-                     (screen_eps_quarterly(metrics, rules), "eps_quarter"),
-                     (screen_sales(metrics, rules), "sales"),
-                     (screen_roe(metrics, rules), "roe")):
-        out = out.join(flag(df, name), "code", "left")
+    flags = company_stats(metrics, rules).select(
+        "code", F.col("pass_eps_annual").alias("eps_annual"), F.col("pass_eps_quarter").alias("eps_quarter"),
+        F.col("pass_sales").alias("sales"), F.col("pass_roe").alias("roe"))
     names = ["eps_annual", "eps_quarter", "sales", "roe"]
+    out = universe.select("code").distinct().join(flags, "code", "left")
     out = out.select("code", *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in names])
-    return out.withColumn("all_four", F.col("eps_annual") & F.col("eps_quarter")
-                          & F.col("sales") & F.col("roe"))
-
-
-def growth_screen(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
-    """code, tier for codes passing both EPS screens; 'all' when sales and ROE pass too."""
-    eps = (screen_eps_annual(metrics, rules).select("code")
-           .join(screen_eps_quarterly(metrics, rules).select("code"), "code"))
-    sales = screen_sales(metrics, rules).select("code", F.lit(True).alias("_sales"))
-    ret = screen_roe(metrics, rules).select("code", F.lit(True).alias("_roe"))
-    labelled = eps.join(sales, "code", "left").join(ret, "code", "left")
-    return labelled.select(
-        "code",
-        F.when(F.col("_sales").isNotNull() & F.col("_roe").isNotNull(), F.lit(TIER_ALL))
-        .otherwise(F.lit(TIER_EPS_ONLY)).alias("tier"))
+    return out.withColumn("all_four", F.col("eps_annual") & F.col("eps_quarter") & F.col("sales") & F.col("roe"))
 
 
 def tier_label(screen: DataFrame, universe: DataFrame) -> DataFrame:

@@ -13,61 +13,71 @@ from pyspark.sql import functions as F
 from kabusieve.functions.numeric import growth, number_or_zero, ratio
 from kabusieve.operators.filings import ResolvedFilings
 
-BY_PERIOD = Window.partitionBy("code").orderBy("period_end")
+def by_period():
+    """Each company's rows in period order."""
+    return Window.partitionBy("code").orderBy("period_end")
 
 
 def _with_growth(df: DataFrame, value: str, prefix: str) -> DataFrame:
-    prev = F.lag(value).over(BY_PERIOD)
+    prev = F.lag(value).over(by_period())
     return (df.withColumn(f"{prefix}_prev", prev)
             .withColumn(f"{prefix}_growth", growth(F.col(value), F.col(f"{prefix}_prev")))
             .withColumn(f"{prefix}_diff", F.col(value) - F.col(f"{prefix}_prev")))
 
 
-def eps_growth_annual(annual: DataFrame) -> DataFrame:
-    df = annual.select("disclosed_date", "code", "period_start", "period_end",
-                       "fiscal_year_start", number_or_zero("eps").alias("eps"))
-    return _with_growth(df, "eps", "eps")
+def annual_base(annual: DataFrame) -> DataFrame:
+    """Annual filings with EPS growth, sales growth and ROE, from one windowed pass."""
+    df = annual.select("disclosed_date", "code", "period_start", "period_end", "fiscal_year_start",
+                       number_or_zero("eps").alias("eps"), number_or_zero("net_sales").alias("sales"),
+                       number_or_zero("profit").alias("profit"), number_or_zero("equity").alias("equity"))
+    df = _with_growth(_with_growth(df, "eps", "eps"), "sales", "sales")
+    return df.withColumn("roe", ratio(F.col("profit"), F.col("equity")))
 
 
-def eps_growth_quarterly(quarterly: DataFrame) -> DataFrame:
+def quarter_base(quarterly: DataFrame) -> DataFrame:
+    """Period filings with reported EPS growth and single-quarter sales growth.
+
+    Net sales are year to date: a 1Q value is its own quarter, any other is
+    the difference from the code's previous row (null when there is none).
+    """
     df = quarterly.select("disclosed_date", "code", "period_type", "period_start", "period_end",
-                          "fiscal_year_start", number_or_zero("eps").alias("eps"))
-    return _with_growth(df, "eps", "eps")
+                          "fiscal_year_start", number_or_zero("eps").alias("eps"),
+                          number_or_zero("net_sales").alias("ytd"))
+    df = df.withColumn("quarter_sales", F.when(F.col("period_type") == "1Q", F.col("ytd"))
+                       .otherwise(F.col("ytd") - F.lag("ytd").over(by_period())))
+    return _with_growth(_with_growth(df, "eps", "eps"), "quarter_sales", "sales")
 
 
-def sales_growth_annual(annual: DataFrame) -> DataFrame:
-    df = annual.select("disclosed_date", "code", "period_start", "period_end",
-                       "fiscal_year_start", number_or_zero("net_sales").alias("sales"))
-    return _with_growth(df, "sales", "sales")
+def eps_growth_annual(annual: DataFrame) -> DataFrame:
+    return annual_base(annual).select("disclosed_date", "code", "period_start", "period_end",
+                                      "fiscal_year_start", "eps", "eps_prev", "eps_growth", "eps_diff")
 
 
-def _decumulated(quarterly: DataFrame) -> DataFrame:
-    ytd = number_or_zero("net_sales")
-    return (quarterly.select("disclosed_date", "code", "period_type", "period_start", "period_end",
-                             "fiscal_year_start", ytd.alias("ytd"))
-            .withColumn("quarter_sales",
-                        F.when(F.col("period_type") == "1Q", F.col("ytd"))
-                        .otherwise(F.col("ytd") - F.lag("ytd").over(BY_PERIOD))))
+def eps_growth_quarterly(quarterly: DataFrame) -> DataFrame:
+    return quarter_base(quarterly).select("disclosed_date", "code", "period_type", "period_start", "period_end",
+                                          "fiscal_year_start", "eps", "eps_prev", "eps_growth", "eps_diff")
+
+
+def sales_growth_annual(annual: DataFrame) -> DataFrame:
+    return annual_base(annual).select("disclosed_date", "code", "period_start", "period_end",
+                                      "fiscal_year_start", "sales", "sales_prev", "sales_growth", "sales_diff")
 
 
 def decumulate_ytd(quarterly: DataFrame) -> DataFrame:
     """Year-to-date net sales to single quarters: 1Q as is, else the difference."""
-    return _decumulated(quarterly).select("code", "period_type", "period_end", "ytd", "quarter_sales")
+    return quarter_base(quarterly).select("code", "period_type", "period_end", "ytd", "quarter_sales")
 
 
 def sales_growth_quarterly(quarterly: DataFrame) -> DataFrame:
-    df = _with_growth(_decumulated(quarterly), "quarter_sales", "sales")
-    return df.select("disclosed_date", "code", "period_type", "period_start", "period_end",
-                     "fiscal_year_start", "ytd", "quarter_sales", "sales_prev", "sales_growth",
-                     "sales_diff")
+    return quarter_base(quarterly).select("disclosed_date", "code", "period_type", "period_start", "period_end",
+                                          "fiscal_year_start", "ytd", "quarter_sales", "sales_prev",
+                                          "sales_growth", "sales_diff")
 
 
 def roe(annual: DataFrame) -> DataFrame:
     """Return on equity as a fraction; null when equity is zero."""
-    profit, equity = number_or_zero("profit"), number_or_zero("equity")
-    return annual.select("disclosed_date", "code", "period_start", "period_end",
-                         profit.alias("profit"), equity.alias("equity"),
-                         ratio(profit, equity).alias("roe"))
+    return annual_base(annual).select("disclosed_date", "code", "period_start", "period_end",
+                                      "profit", "equity", "roe")
 
 
 # Series name -> (value column, growth column, diff column)
@@ -81,15 +91,29 @@ SERIES_COLUMNS = {
 
 
 class MetricSeries:
-    """The five metric series of one statements table, sharing one shuffle."""
+    """The five metric series of one statements table.
+
+    They are projections of two windowed frames, one per report set, which
+    share a single hash partitioning of the filings by code.
+    """
 
     def __init__(self, statements: DataFrame):
         self.resolved = ResolvedFilings(statements)
-        self.eps_annual = eps_growth_annual(self.resolved.annual)
-        self.eps_quarter = eps_growth_quarterly(self.resolved.quarterly)
-        self.sales_annual = sales_growth_annual(self.resolved.annual)
-        self.sales_quarter = sales_growth_quarterly(self.resolved.quarterly)
-        self.roe = roe(self.resolved.annual)
+        self.annual = annual_base(self.resolved.annual)
+        self.quarter = quarter_base(self.resolved.quarterly)
+        self.eps_annual = self.annual.select("disclosed_date", "code", "period_start", "period_end",
+                                             "fiscal_year_start", "eps", "eps_prev", "eps_growth", "eps_diff")
+        self.eps_quarter = self.quarter.select("disclosed_date", "code", "period_type", "period_start",
+                                               "period_end", "fiscal_year_start", "eps", "eps_prev",
+                                               "eps_growth", "eps_diff")
+        self.sales_annual = self.annual.select("disclosed_date", "code", "period_start", "period_end",
+                                               "fiscal_year_start", "sales", "sales_prev", "sales_growth",
+                                               "sales_diff")
+        self.sales_quarter = self.quarter.select("disclosed_date", "code", "period_type", "period_start",
+                                                 "period_end", "fiscal_year_start", "ytd", "quarter_sales",
+                                                 "sales_prev", "sales_growth", "sales_diff")
+        self.roe = self.annual.select("disclosed_date", "code", "period_start", "period_end",
+                                      "profit", "equity", "roe")
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -126,8 +126,7 @@ def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidated_report_of(statements: DataFrame, listed: DataFrame) -> DataFrame:
-    m = se.MetricSeries(statements)
-    return rp.consolidated_report(m, sc.growth_screen(m), listed)
+    return rp.screen_report(se.MetricSeries(statements), listed)
 
 
 def consolidated_report(spark: SparkSession, data_dir: str) -> DataFrame:
