@@ -19,14 +19,35 @@ def _frame(n: int):
     return by_day().rowsBetween(-(n - 1), Window.currentRow)
 
 
+def _running():
+    return by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def trailing_sum(c: str, n: int) -> Column:
+    """Sum of the non-null values of ``c`` over the row and the n-1 before it.
+
+    A running total minus its value n rows back: one ordered pass per code
+    instead of re-aggregating every frame.  Adding 0.0 never changes a
+    running total, so windows of zeros sum to exactly 0.
+    """
+    total = F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(_running())
+    return total - F.coalesce(F.lag(total, n).over(by_day()), F.lit(0.0))
+
+
+def trailing_count(c: str, n: int) -> Column:
+    """Number of non-null values of ``c`` over the row and the n-1 before it."""
+    total = F.count(F.col(c)).over(_running())
+    return total - F.coalesce(F.lag(total, n).over(by_day()), F.lit(0))
+
+
 def rolling_mean(c: str, n: int) -> Column:
-    f = _frame(n)
-    return F.when(F.count(c).over(f) == n, F.avg(c).over(f))
+    return F.when(trailing_count(c, n) == n, trailing_sum(c, n) / F.lit(float(n)))
 
 
 def rolling_std(c: str, n: int) -> Column:
+    """Sample standard deviation over a full window (Spark's stable central-moment aggregate)."""
     f = _frame(n)
-    return F.when(F.count(c).over(f) == n, F.stddev_samp(c).over(f))
+    return F.when(trailing_count(c, n) == n, F.stddev_samp(c).over(f))
 
 
 def pct_change(c: str, n: int) -> Column:
@@ -64,9 +85,8 @@ def _with_moves(p: DataFrame) -> DataFrame:
 
 def rsi_column(window: int = 14) -> Column:
     """100 * G / (G + L) with simple means of gains and losses; null when flat."""
-    f = _frame(window)
-    g, l = F.avg("_gain").over(f), F.avg("_loss").over(f)
-    full = F.count("_d").over(f) == window
+    g, l = trailing_sum("_gain", window), trailing_sum("_loss", window)
+    full = trailing_count("_d", window) == window
     return F.when(full & ((g + l) != 0), F.lit(100.0) * g / (g + l))
 
 

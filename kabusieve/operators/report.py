@@ -25,34 +25,35 @@ _LATEST_SOURCES = {
 }
 
 
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _unpivot(stats: DataFrame, entries: list) -> DataFrame:
+    """One row per (series, code) from per-company columns; ``entries`` are
+    (series, presence column, {output: column or None})."""
+    structs = []
+    for name, present, cols in entries:
+        fields = [F.lit(name).alias("series"), F.col(present).isNotNull().alias("_present")]
+        fields += [(F.col(c) if c else F.lit(None).cast("double")).alias(out) for out, c in cols.items()]
+        structs.append(F.struct(*fields))
+    out_cols = list(entries[0][2])
+    return (stats.select("code", F.explode(F.array(*structs)).alias("_s"))
+            .where(F.col("_s._present"))
+            .select(F.col("_s.series").alias("series"), "code", *[F.col(f"_s.{c}").alias(c) for c in out_cols]))
 
 
 def latest_metrics(metrics: MetricSeries) -> DataFrame:
     """series, code, value, growth, period_end: each code's latest row of each series."""
-    tables = {"annual": sc.annual_stats(metrics), "quarter": sc.quarter_stats(metrics)}
-    parts = []
+    entries = []
     for name in LATEST_SERIES:
-        table, value, growth, period = _LATEST_SOURCES[name]
-        parts.append(tables[table].select(
-            F.lit(name).alias("series"), "code", F.col(value).alias("value"),
-            (F.col(growth) if growth else F.lit(None).cast("double")).alias("growth"),
-            F.col(period).alias("period_end")))
-    return _union(parts)
+        _, value, growth, period = _LATEST_SOURCES[name]
+        entries.append((name, period, {"value": value, "growth": growth, "period_end": period}))
+    return _unpivot(sc.company_stats(metrics), entries)
 
 
 def trailing_growth_stats(metrics: MetricSeries) -> DataFrame:
     """series, code, growth_min, growth_mean, growth_max over the latest kept periods."""
-    tables = {"eps_annual": sc.annual_stats(metrics), "eps_quarter": sc.quarter_stats(metrics),
-              "sales_quarter": sc.quarter_stats(metrics)}
-    return _union([tables[name].select(
-        F.lit(name).alias("series"), "code",
-        *[F.col(f"{name}_growth_{k}").alias(f"growth_{k}") for k in ("min", "mean", "max")])
-        for name in TRAILING_SERIES])
+    entries = [(name, _LATEST_SOURCES[name][3],
+                {f"growth_{k}": f"{name}_growth_{k}" for k in ("min", "mean", "max")})
+               for name in TRAILING_SERIES]
+    return _unpivot(sc.company_stats(metrics), entries)
 
 
 REPORT_COLUMNS = [

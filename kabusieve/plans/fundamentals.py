@@ -2,10 +2,9 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kabusieve.functions.calendar import calendar_days
 from kabusieve.operators import filings as fl
 from kabusieve.operators import report as rp
 from kabusieve.operators import screens as sc
@@ -166,27 +165,34 @@ SEASON_START = dt.date(2025, 4, 15)
 SEASON_END = dt.date(2025, 6, 10)
 
 
-def screen_as_of(statements: DataFrame, days: DataFrame) -> DataFrame:
-    """run_date, code, tier: the growth screen as it would have run on each day.
+def screen_as_of(statements: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """run_date, code, tier: the growth screen as it would have run on each day from first to last.
 
-    Each filing is replicated to every replay day on or after its disclosure
-    (a range join expressed as an equi-join on the day), and the run date is
-    carried as an extra partition key through every window and aggregate, so
-    all days are screened in one job.
+    A company's result can only change on a day it discloses a filing, so
+    each company is screened once per such day in the range (and once for
+    the first day), using its filings disclosed by then; the result then
+    holds until the company's next disclosure day.  The day is carried in the
+    company key through the whole screen, so all replays run as one job
+    whose size grows with filings times disclosure days, not with days.
     """
-    d = days.select(F.col("calendar_date").alias("run_date"))
-    first = d.select(F.min("run_date")).scalar()
-    last = d.select(F.max("run_date")).scalar()
-    # Fan each filing out to the replay days on or after its disclosure date.
-    fanned = statements.where(F.col("disclosed_date") <= last).select(
-        "*", F.explode(F.sequence(F.greatest(F.col("disclosed_date"), first), last)).alias("run_date"))
-    per_day = fanned.join(d, "run_date", "left_semi")
-    keyed = per_day.withColumn("code", F.concat_ws("|", F.col("run_date").cast("string"), F.col("code")))
+    day0, day1 = F.lit(first), F.lit(last)
+    dated = statements.where(F.col("disclosed_date").isNotNull() & (F.col("disclosed_date") <= day1))
+    starts = (dated.where(F.col("disclosed_date") > day0)
+              .select("code", F.col("disclosed_date").alias("as_of"))
+              .unionByName(dated.select("code", day0.alias("as_of")))
+              .distinct())
+    spans = starts.withColumn(
+        "until", F.coalesce(F.date_sub(F.lead("as_of").over(Window.partitionBy("code").orderBy("as_of")), 1), day1))
+    replay = dated.join(spans, "code").where(F.col("disclosed_date") <= F.col("as_of"))
+    keyed = replay.withColumn("code", F.concat_ws("|", F.col("as_of").cast("string"), F.col("code"))).drop(
+        "as_of", "until")
     screened = sc.growth_screen(se.MetricSeries(keyed))
     parts = F.split("code", r"\|", 2)
-    return screened.select(F.to_date(parts[0]).alias("run_date"), parts[1].alias("code"), "tier")
+    per_span = screened.select(F.to_date(parts[0]).alias("as_of"), parts[1].alias("code"), "tier")
+    return (per_span.join(spans, ["code", "as_of"])
+            .select(F.explode(F.sequence("as_of", "until")).alias("run_date"), "code", "tier"))
 
 
 def screen_as_of_dates(spark: SparkSession, data_dir: str,
                        start: dt.date = SEASON_START, end: dt.date = SEASON_END) -> DataFrame:
-    return screen_as_of(_statements(spark, data_dir), calendar_days(spark, start, end))
+    return screen_as_of(_statements(spark, data_dir), start, end)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from kabusieve.functions import calendar as cal
 from kabusieve.operators import indicators as ind
 from kabusieve.operators import quotes as qt
+from kabusieve.schemas import BAR_COLUMNS
+from kabusieve.sinks import tables
 from kabusieve.sources.responses import fetched_bars
 from kabusieve.tables import read_table
+from kabusieve.workspace import run_folder
 
 # Run date of the freshness check and incremental load jobs.
 RUN_DATE = dt.date(2025, 12, 30)
@@ -27,7 +30,10 @@ def _store(spark, data_dir):
 
 
 def build_quote_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _store(spark, data_dir)
+    """Write the quote store (month folders, ordered by trade_date then code) and return it."""
+    path = f"{run_folder(spark, 'quote_store')}/quotes"
+    tables.write_quote_store(_store(spark, data_dir), path)
+    return tables.read_quote_store(spark, path)
 
 
 def dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +56,32 @@ def freshness_check(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_
     return qt.freshness(last, cal.latest_business_day(spark, holidays, run_date))
 
 
+def incremental_load(spark: SparkSession, store_path: str, incoming: DataFrame, holidays: DataFrame,
+                     run_date: dt.date) -> DataFrame:
+    """Append to the store at ``store_path`` the incoming bars after each code's last day.
+
+    Nothing is appended when the store already reaches the latest business
+    day of ``run_date``.  The load is written as its own partition named by
+    the run date, so a rerun or a restart replaces it instead of appending
+    twice; bars the store already holds are excluded by the per-code cut.
+    """
+    store = spark.read.parquet(store_path)
+    load_id = run_date.isoformat()
+    earlier = store.where(F.col("load") != load_id) if "load" in store.columns else store
+    earlier = earlier.drop("month", "load")
+    new = qt.incremental_rows(earlier, qt.build_quote_store(incoming),
+                              cal.latest_business_day(spark, holidays, run_date))
+    tables.append_load(new, store_path, load_id)
+    return (spark.read.parquet(store_path).where(F.col("load") == load_id)
+            .select("code", "trade_date", *BAR_COLUMNS))
+
+
 def incremental_quote_load(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Stored side: fetches before the cut-off instant; incoming: the rest."""
     stored, incoming = qt.split_fetches(_fetches(spark, data_dir))
-    holidays = read_table(spark, data_dir, "holidays")
-    return qt.incremental_rows(qt.build_quote_store(stored), qt.build_quote_store(incoming),
-                               cal.latest_business_day(spark, holidays, run_date))
+    path = f"{run_folder(spark, 'incremental_quotes')}/quotes"
+    tables.append_load(qt.build_quote_store(stored), path, "initial")
+    return incremental_load(spark, path, incoming, read_table(spark, data_dir, "holidays"), run_date)
 
 
 def validate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
