@@ -107,6 +107,33 @@ screen AS (
   SELECT code, CASE WHEN code IN (SELECT code FROM s_sa) AND code IN (SELECT code FROM s_ro_pass)
                     THEN 'all' ELSE 'eps_only' END AS tier
   FROM s_ea JOIN s_eq USING (code)
+),
+lm AS (
+  SELECT series, code, value, growth, period_end FROM (
+    SELECT 'eps_annual' AS series, code, eps AS value, eps_growth AS growth, period_end FROM ea
+    UNION ALL SELECT 'eps_quarter', code, eps, eps_growth, period_end FROM eq
+    UNION ALL SELECT 'sales_annual', code, sales, sales_growth, period_end FROM sa
+    UNION ALL SELECT 'sales_quarter', code, quarter_sales, sales_growth, period_end FROM sq
+    UNION ALL SELECT 'roe', code, roe, NULL, period_end FROM ro)
+  QUALIFY row_number() OVER (PARTITION BY series, code ORDER BY period_end DESC) = 1
+),
+wide AS (
+  SELECT code,
+    max(CASE WHEN series = 'eps_annual' THEN value END) AS eps_annual,
+    max(CASE WHEN series = 'eps_annual' THEN growth END) AS eps_annual_growth,
+    max(CASE WHEN series = 'eps_annual' THEN period_end END) AS eps_annual_date,
+    max(CASE WHEN series = 'eps_quarter' THEN value END) AS eps_quarter,
+    max(CASE WHEN series = 'eps_quarter' THEN growth END) AS eps_quarter_growth,
+    max(CASE WHEN series = 'eps_quarter' THEN period_end END) AS eps_quarter_date,
+    max(CASE WHEN series = 'sales_annual' THEN value END) AS sales_annual,
+    max(CASE WHEN series = 'sales_annual' THEN growth END) AS sales_annual_growth,
+    max(CASE WHEN series = 'sales_quarter' THEN value END) AS sales_quarter,
+    max(CASE WHEN series = 'sales_quarter' THEN growth END) AS sales_quarter_growth,
+    max(CASE WHEN series = 'roe' THEN value END) AS roe
+  FROM lm GROUP BY code
+),
+newest_report AS (
+  SELECT DISTINCT code FROM screen_history WHERE run_date = (SELECT max(run_date) FROM screen_history)
 )"""
 
 
@@ -193,15 +220,6 @@ SELECT la.code, l.sector17_name, la.period_end,""" + _ratios("la JOIN listed l U
     "FROM la JOIN", "FROM la JOIN"))
 
 CONSOLIDATED_REPORT_SQL = _with(SERIES_CTE, """,
-lm AS (
-  SELECT series, code, value, growth, period_end FROM (
-    SELECT 'eps_annual' AS series, code, eps AS value, eps_growth AS growth, period_end FROM ea
-    UNION ALL SELECT 'eps_quarter', code, eps, eps_growth, period_end FROM eq
-    UNION ALL SELECT 'sales_annual', code, sales, sales_growth, period_end FROM sa
-    UNION ALL SELECT 'sales_quarter', code, quarter_sales, sales_growth, period_end FROM sq
-    UNION ALL SELECT 'roe', code, roe, NULL, period_end FROM ro)
-  QUALIFY row_number() OVER (PARTITION BY series, code ORDER BY period_end DESC) = 1
-),
 st AS (SELECT series, code, min(growth) AS mn, avg(growth) AS av, max(growth) AS mx FROM last3 GROUP BY series, code)
 SELECT s.code, l.company_name, l.sector17_name AS sector, l.market_code, s.tier,
   (SELECT value FROM lm WHERE lm.code = s.code AND series = 'eps_annual') AS eps_annual,
@@ -228,3 +246,30 @@ SELECT s.code, l.company_name, l.sector17_name AS sector, l.market_code, s.tier,
   (SELECT value FROM lm WHERE lm.code = s.code AND series = 'roe') AS roe,
   (SELECT period_end FROM lm WHERE lm.code = s.code AND series = 'roe') AS roe_date
 FROM screen s JOIN listed l USING (code)""")
+
+WATCHLIST_METRICS_SQL = _with(SERIES_CTE, """
+SELECT l.code, l.company_name, l.sector17_name AS sector, l.market_code,
+       w.eps_annual, w.eps_annual_growth, w.eps_annual_date, w.eps_quarter, w.eps_quarter_growth,
+       w.eps_quarter_date, w.sales_annual, w.sales_annual_growth, w.sales_quarter, w.sales_quarter_growth, w.roe
+FROM listed l JOIN newest_report n USING (code) LEFT JOIN wide w USING (code)""")
+
+LISTED_METRICS_SQL = _with(SERIES_CTE, """
+SELECT l.code, l.company_name, l.sector17_name, l.market_code,
+       w.eps_annual, w.eps_quarter, w.sales_annual, w.sales_quarter, w.roe
+FROM listed l LEFT JOIN wide w USING (code)""")
+
+TOP_TARGETS_SQL = _with(SERIES_CTE, """
+SELECT l.* FROM listed l
+WHERE l.code IN (SELECT code FROM screen WHERE tier = 'all' ORDER BY code LIMIT 50)""")
+
+SECTOR_COUNTS_SQL = _with(SERIES_CTE, """
+SELECT l.sector17_name AS sector, s.tier, count(DISTINCT s.code) AS companies
+FROM screen s JOIN listed l USING (code) GROUP BY l.sector17_name, s.tier""")
+
+NEW_VERSUS_STORED_SQL = _with(SERIES_CTE, """
+SELECT 'added' AS change, code FROM screen WHERE code NOT IN (SELECT code FROM newest_report)
+UNION ALL SELECT 'removed', code FROM newest_report WHERE code NOT IN (SELECT code FROM screen)""")
+
+NEWEST_REPORT_FILINGS_SQL = """
+SELECT disclosure_no, disclosed_date, code, doc_type, period_end, eps FROM statements
+WHERE code IN (SELECT code FROM screen_history WHERE run_date = (SELECT max(run_date) FROM screen_history))"""
