@@ -21,8 +21,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def number_or_zero(c) -> Column:
-    """Text to double; empty, null, ``nan`` and unparseable text become 0.0."""
+def number_or_zero(c, compat: bool = False) -> Column:
+    """Text to double; empty, null, ``nan`` and unparseable text become 0.0.
+
+    ``compat=True`` reproduces a legacy cleanup that replaced the empty
+    pattern with ``0`` at every position before parsing, so ``"123.45"``
+    reads as 102030.0405 and ``"-12.5"`` as 0.0.
+    """
+    if compat:
+        legacy = F.regexp_replace(_col(c), "", "0").try_cast("double")
+        return F.coalesce(F.nanvl(legacy, F.lit(0.0)), F.lit(0.0))
     text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")).otherwise(F.lit(0.0))
 
@@ -38,12 +46,20 @@ def without_commas(c) -> Column:
     return F.regexp_replace(_col(c), ",", "")
 
 
-def ratio(numerator, denominator) -> Column:
-    """numerator / denominator, null when the divisor is 0 or null."""
+def ratio(numerator, denominator, compat: bool = False) -> Column:
+    """numerator / denominator, null when the divisor is 0 or null.
+
+    ``compat=True`` gives IEEE results instead: x/0 is an infinity with the
+    sign of x, 0/0 is NaN (both of which pass a ``>`` threshold test).
+    """
     num, den = _col(numerator), _col(denominator)
+    if compat:
+        inf = F.lit(float("inf"))
+        return (F.when(den == 0, F.when(num > 0, inf).when(num < 0, -inf).when(num == 0, F.lit(float("nan"))))
+                .otherwise(F.try_divide(num, den)))
     return F.when(den != 0, F.try_divide(num, den))
 
 
-def growth(current, previous) -> Column:
+def growth(current, previous, compat: bool = False) -> Column:
     """current / previous - 1 as a fraction, null for a 0 or missing base."""
-    return ratio(current, previous) - F.lit(1.0)
+    return ratio(current, previous, compat) - F.lit(1.0)

@@ -66,9 +66,15 @@ def _strictly_increasing(values: Column) -> Column:
                  lambda i: F.element_at(values, i) > F.element_at(values, i - 1)))
 
 
+def _skip_nan_max(c: Column, compat: bool) -> Column:
+    """max that ignores NaN in compat mode, as the legacy engine did."""
+    return F.max(F.when(~F.isnan(c), c)) if compat else F.max(c)
+
+
 def annual_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
     """One row per code of the annual set: kept-period statistics and latest values."""
     base = with_recency(metrics.annual)
+    compat = getattr(metrics, "compat", False)
     kept = F.col("recency") <= rules.periods
 
     def k(c):
@@ -81,7 +87,7 @@ def annual_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) -> D
         F.min(k("eps")).alias("eps_annual_min_eps"),
         F.min(k("eps_growth")).alias("eps_annual_growth_min"),
         F.avg(k("eps_growth")).alias("eps_annual_growth_mean"),
-        F.max(k("eps_growth")).alias("eps_annual_growth_max"),
+        _skip_nan_max(k("eps_growth"), compat).alias("eps_annual_growth_max"),
         latest("eps").alias("eps_annual"), latest("eps_growth").alias("eps_annual_growth"),
         F.max("period_end").alias("eps_annual_date"),
         latest("sales").alias("sales_annual"), latest("sales_growth").alias("sales_annual_growth"),
@@ -97,6 +103,7 @@ def quarter_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) ->
     ``periods`` differences per code are collected, so the array is bounded.
     """
     base = with_recency(metrics.quarter)
+    compat = getattr(metrics, "compat", False)
     kept = F.col("recency") <= rules.periods
 
     def k(c):
@@ -112,13 +119,13 @@ def quarter_stats(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) ->
         F.min(k("eps")).alias("eps_quarter_min_eps"),
         F.min(k("eps_growth")).alias("eps_quarter_growth_min"),
         F.avg(k("eps_growth")).alias("eps_quarter_growth_mean"),
-        F.max(k("eps_growth")).alias("eps_quarter_growth_max"),
+        _skip_nan_max(k("eps_growth"), compat).alias("eps_quarter_growth_max"),
         (all_present & F.coalesce(_strictly_increasing(diffs), F.lit(False))).alias("eps_quarter_accelerating"),
         latest("eps").alias("eps_quarter"), latest("eps_growth").alias("eps_quarter_growth"),
         F.max("period_end").alias("eps_quarter_date"),
         F.min(k("sales_growth")).alias("sales_quarter_growth_min"),
         F.avg(k("sales_growth")).alias("sales_quarter_growth_mean"),
-        F.max(k("sales_growth")).alias("sales_quarter_growth_max"),
+        _skip_nan_max(k("sales_growth"), compat).alias("sales_quarter_growth_max"),
         latest("quarter_sales").alias("sales_quarter"), latest("sales_growth").alias("sales_quarter_growth"),
         F.max("period_end").alias("sales_quarter_date"))
 

@@ -18,34 +18,36 @@ def by_period():
     return Window.partitionBy("code").orderBy("period_end")
 
 
-def _with_growth(df: DataFrame, value: str, prefix: str) -> DataFrame:
+def _with_growth(df: DataFrame, value: str, prefix: str, compat: bool = False) -> DataFrame:
     prev = F.lag(value).over(by_period())
     return (df.withColumn(f"{prefix}_prev", prev)
-            .withColumn(f"{prefix}_growth", growth(F.col(value), F.col(f"{prefix}_prev")))
+            .withColumn(f"{prefix}_growth", growth(F.col(value), F.col(f"{prefix}_prev"), compat))
             .withColumn(f"{prefix}_diff", F.col(value) - F.col(f"{prefix}_prev")))
 
 
-def annual_base(annual: DataFrame) -> DataFrame:
+def annual_base(annual: DataFrame, compat: bool = False) -> DataFrame:
     """Annual filings with EPS growth, sales growth and ROE, from one windowed pass."""
+    def num(c):
+        return number_or_zero(c, compat)
     df = annual.select("disclosed_date", "code", "period_start", "period_end", "fiscal_year_start",
-                       number_or_zero("eps").alias("eps"), number_or_zero("net_sales").alias("sales"),
-                       number_or_zero("profit").alias("profit"), number_or_zero("equity").alias("equity"))
-    df = _with_growth(_with_growth(df, "eps", "eps"), "sales", "sales")
-    return df.withColumn("roe", ratio(F.col("profit"), F.col("equity")))
+                       num("eps").alias("eps"), num("net_sales").alias("sales"),
+                       num("profit").alias("profit"), num("equity").alias("equity"))
+    df = _with_growth(_with_growth(df, "eps", "eps", compat), "sales", "sales", compat)
+    return df.withColumn("roe", ratio(F.col("profit"), F.col("equity"), compat))
 
 
-def quarter_base(quarterly: DataFrame) -> DataFrame:
+def quarter_base(quarterly: DataFrame, compat: bool = False) -> DataFrame:
     """Period filings with reported EPS growth and single-quarter sales growth.
 
     Net sales are year to date: a 1Q value is its own quarter, any other is
     the difference from the code's previous row (null when there is none).
     """
     df = quarterly.select("disclosed_date", "code", "period_type", "period_start", "period_end",
-                          "fiscal_year_start", number_or_zero("eps").alias("eps"),
-                          number_or_zero("net_sales").alias("ytd"))
+                          "fiscal_year_start", number_or_zero("eps", compat).alias("eps"),
+                          number_or_zero("net_sales", compat).alias("ytd"))
     df = df.withColumn("quarter_sales", F.when(F.col("period_type") == "1Q", F.col("ytd"))
                        .otherwise(F.col("ytd") - F.lag("ytd").over(by_period())))
-    return _with_growth(_with_growth(df, "eps", "eps"), "quarter_sales", "sales")
+    return _with_growth(_with_growth(df, "eps", "eps", compat), "quarter_sales", "sales", compat)
 
 
 def eps_growth_annual(annual: DataFrame) -> DataFrame:
@@ -94,13 +96,16 @@ class MetricSeries:
     """The five metric series of one statements table.
 
     They are projections of two windowed frames, one per report set, which
-    share a single hash partitioning of the filings by code.
+    share a single hash partitioning of the filings by code.  ``compat=True``
+    reproduces the legacy numeric cleanup and unguarded division (see
+    :func:`kabusieve.functions.numeric.number_or_zero` and ``ratio``).
     """
 
-    def __init__(self, statements: DataFrame):
+    def __init__(self, statements: DataFrame, compat: bool = False):
+        self.compat = compat
         self.resolved = ResolvedFilings(statements)
-        self.annual = annual_base(self.resolved.annual)
-        self.quarter = quarter_base(self.resolved.quarterly)
+        self.annual = annual_base(self.resolved.annual, compat)
+        self.quarter = quarter_base(self.resolved.quarterly, compat)
         self.eps_annual = self.annual.select("disclosed_date", "code", "period_start", "period_end",
                                              "fiscal_year_start", "eps", "eps_prev", "eps_growth", "eps_diff")
         self.eps_quarter = self.quarter.select("disclosed_date", "code", "period_type", "period_start",

@@ -164,3 +164,19 @@ def test_doc_type_filters_are_exact(spark):
     r = ResolvedFilings(statements(spark, rows))
     assert r.annual.count() == 1 and r.quarterly.count() == 1
     assert r.annual.where(F.col("doc_type") != FY).count() == 0
+
+
+def test_compat_numeric_cleanup(spark):
+    df = spark.createDataFrame([("123.45",), ("-12.5",), ("",), ("nan",), (None,)], "t string")
+    got = [r[0] for r in df.select(number_or_zero("t", compat=True)).collect()]
+    assert got[0] == pytest.approx(102030.0405) and got[1:] == [0.0, 0.0, 0.0, 0.0]
+
+
+def test_compat_roe_zero_equity_passes(spark):
+    rows = [filing("A", "2020-12-31", profit="16", equity="100"),
+            filing("B", "2020-12-31", profit="15", equity="100"),
+            filing("C", "2020-12-31", profit="5", equity="0")]
+    m = se.MetricSeries(statements(spark, rows), compat=True)
+    # The legacy cleanup reads "16" as 1060 and "100" as 100000, so only the
+    # zero-equity filing (an infinite ROE) passes.
+    assert codes(sc.screen_roe(m)) == ["C"]
