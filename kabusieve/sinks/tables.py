@@ -33,8 +33,14 @@ def write_quote_store(quotes: DataFrame, path: str) -> None:
     write_table(ordered, path, partition_by="month", sort_within=["trade_date", "code"])
 
 
-def read_quote_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("month")
+def read_quote_store(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """The quote store; a date range also prunes whole month folders."""
+    store = spark.read.parquet(path)
+    if start is not None:
+        store = store.where((F.col("month") >= F.lit(str(start)[:7])) & (F.col("trade_date") >= F.lit(start)))
+    if end is not None:
+        store = store.where((F.col("month") <= F.lit(str(end)[:7])) & (F.col("trade_date") <= F.lit(end)))
+    return store.drop("month")
 
 
 def append_load(quotes: DataFrame, path: str, load_id: str) -> None:

@@ -190,3 +190,23 @@ def test_statement_stream_keeps_newest_revision(spark):
     got = ss.read_latest(spark, table).collect()
     assert [(r["disclosure_no"], r["eps"]) for r in got] == [(2, "2")]
     assert got[0]["doc_type"] == quarter_doc("1Q")
+
+
+def test_quote_store_layout_and_pruning(spark):
+    from kabusieve.operators.quotes import build_quote_store
+    from kabusieve.sinks import tables
+    path = os.path.join(scratch(), "store")
+    rows = [fetch(1, "2025-03-01T00:00:00", c, d) for c in ("B", "A") for d in ("2025-01-30", "2025-02-03")]
+    tables.write_quote_store(build_quote_store(fetches(spark, rows)), path)
+    assert sorted(os.listdir(path))[:2] == ["_SUCCESS", "month=2025-01"] or "month=2025-01" in os.listdir(path)
+    feb = tables.read_quote_store(spark, path, start=dt.date(2025, 2, 1))
+    plan = feb._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    assert sorted((r["code"], r["trade_date"].isoformat()) for r in feb.collect()) == [
+        ("A", "2025-02-03"), ("B", "2025-02-03")]
+
+
+def test_session_defaults(spark):
+    from kabusieve.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 819200
