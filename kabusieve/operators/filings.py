@@ -63,20 +63,28 @@ class ResolvedFilings:
     """The annual and quarterly latest-revision sets of one statements table.
 
     One aggregate per (code, period_end) picks both the newest period filing
-    and the newest full-year filing, over filings hash-partitioned by code
-    once; every later window and per-company aggregate is keyed by code and
-    reuses that partitioning, so the fundamentals pipeline scans and shuffles
-    the filings once.
+    and the newest full-year filing.  It combines map-side before its
+    shuffle, so repeated and superseded filings never travel, and a company
+    with many filings is spread over its periods.  Both sets read that one
+    shuffle; each set's resolved rows (at most one per company and period)
+    are then hash-partitioned by code for the windows, and every later
+    per-company aggregate reuses that partitioning.
     """
 
     def __init__(self, statements: DataFrame):
         cols = statements.columns
-        periods = _filed(filter_quarterly(statements)).repartition("code")
-        both = periods.groupBy("code", "period_end").agg(
+        periods = _filed(filter_quarterly(statements))
+        both = (periods.groupBy("code", "period_end").agg(
             _newest(cols).alias("_q"),
-            _newest(cols, F.col("doc_type") == ANNUAL_DOC_TYPE).alias("_a"))
-        self.quarterly = _unpack(both, "_q", cols)
-        self.annual = _unpack(both.where(F.col("_a").isNotNull()), "_a", cols)
+            _newest(cols, F.col("doc_type") == ANNUAL_DOC_TYPE).alias("_a")))
+        # Both sets read both structs, so column pruning leaves one identical
+        # aggregate in each branch and Spark shares its shuffle instead of
+        # running two.  The conditions hold by construction: every group has a
+        # newest filing, and full-year filings are a subset of period filings,
+        # so the newest full-year disclosure is never newer than ``_q``'s (and
+        # the comparison drops groups without a full-year filing).
+        self.quarterly = _unpack(both.where(F.col("_q").isNotNull() | F.col("_a").isNotNull()), "_q", cols)
+        self.annual = _unpack(both.where(F.col("_a.disclosure_no") <= F.col("_q.disclosure_no")), "_a", cols)
 
     def tagged(self) -> DataFrame:
         cols = ["disclosure_no", "disclosed_date", "code", "period_type", "period_end",

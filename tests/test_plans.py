@@ -12,11 +12,13 @@ def _plan(df) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
-def test_growth_screen_shuffles_filings_once(spark, sf001):
+def test_growth_screen_combines_filings_in_one_shuffle(spark, sf001):
+    """One combining shuffle per (code, period end) feeds both report sets; then resolved rows move by code."""
     df = f.growth_screen(spark, sf001)
     df.collect()
     plan = _plan(df)
-    assert len(re.findall(r"\+- Exchange hashpartitioning", plan)) == 1, plan
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(code#\d+, period_end", plan)) == 1, plan
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(code#\d+, \d+\)", plan)) <= 2, plan
     assert "ReusedExchange" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
@@ -25,7 +27,7 @@ def test_consolidated_report_scans_filings_once(spark, sf001):
     df = f.consolidated_report(spark, sf001)
     df.collect()
     plan = _plan(df)
-    assert len(re.findall(r"\+- Exchange hashpartitioning\(code", plan)) == 1, plan
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(code#\d+, period_end", plan)) == 1, plan
     assert "Python" not in plan
 
 
