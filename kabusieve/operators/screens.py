@@ -67,7 +67,7 @@ def _strictly_increasing(values: Column) -> Column:
 
 
 def _skip_nan_max(c: Column, compat: bool) -> Column:
-    """max that ignores NaN in compat mode, as the legacy engine did."""
+    """max; in compat mode NaN values are skipped rather than winning the comparison."""
     return F.max(F.when(~F.isnan(c), c)) if compat else F.max(c)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the statement jobs, used as test oracles.
+"""Oracle SQL (DuckDB dialect) for the statement jobs, used as test oracles.
 
 Each constant states in plain SQL what the matching job in
 ``kabusieve.plans.fundamentals`` returns, over views named after the stored

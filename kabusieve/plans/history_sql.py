@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the screen-history jobs, used as test oracles."""
+"""Oracle SQL (DuckDB dialect) for the screen-history jobs, used as test oracles."""
 
 ROWS_CTE = """
 r AS (SELECT DISTINCT ON (run_date, code) * FROM screen_history),

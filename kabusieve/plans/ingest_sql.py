@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landed-response jobs, used as test oracles."""
+"""Oracle SQL (DuckDB dialect) for the landed-response jobs, used as test oracles."""
 
 _KEY = ("CASE endpoint WHEN '/listed/info' THEN 'info' WHEN '/fins/statements' THEN 'statements' "
         "WHEN '/prices/daily_quotes' THEN 'daily_quotes' END")

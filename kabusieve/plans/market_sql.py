@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quote jobs, used as test oracles."""
+"""Oracle SQL (DuckDB dialect) for the quote jobs, used as test oracles."""
 
 BARS = ("open, high, low, close, volume, turnover_value, adjustment_factor, "
         "adj_open, adj_high, adj_low, adj_close, adj_volume")
