@@ -59,9 +59,10 @@ def run_daily(spark: SparkSession, data_dir: str, root: str, run_date: dt.date)
 
     snap.seed_snapshots(read_table(spark, data_dir, "screen_history"), root)
     store_screen_snapshot(spark, statements, listed, root, run_date)
-    history = snap.read_snapshots(spark, root)
-    changes = sn.snapshot_diff(history.where(
-        F.col("run_date").between(F.lit(run_date - dt.timedelta(days=1)), F.lit(run_date))))
+    window = F.col("run_date").between(F.lit(run_date - dt.timedelta(days=1)), F.lit(run_date))
+    history = snap.read_snapshots(spark, root).where(window)
+    runs = snap.read_runs(spark, root).where(window)
+    changes = sn.snapshot_diff(history, runs)
     changes = _stage(spark, changes, f"{root}/changes/run_date={run_date.isoformat()}")
     changes = changes.withColumn("run_date", F.lit(run_date))
     snap.write_outbox(sn.change_digest(changes), root)
