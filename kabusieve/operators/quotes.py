@@ -162,20 +162,19 @@ def distinct_codes(statements: DataFrame, quotes: DataFrame) -> DataFrame:
 def quote_order(quotes: DataFrame) -> DataFrame:
     """pos, code, trade_date in the store's row order: trade_date, then code.
 
-    The position is computed from a range-partitioned global sort: each
-    partition numbers its rows and adds the row counts of the partitions
-    before it, so no single task sees the whole table.
+    The position is the number of bars on earlier trading days plus the bar's
+    rank among that day's codes.  Both parts come from the data, so positions
+    do not depend on partitioning or task retries: per-day counts are a small
+    table (one row per trading day) whose running total gives each day's
+    offset, and a day's bars hold at most one row per code.
     """
-    ordered = quotes.select("code", "trade_date").orderBy("trade_date", "code")
-    with_part = ordered.withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_part").orderBy("trade_date", "code")
-    numbered = with_part.withColumn("_local", F.row_number().over(w))
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (numbered.join(offsets.select("_part", "_offset"), "_part")
-            .select((F.col("_offset") + F.col("_local")).cast("long").alias("pos"), "code", "trade_date"))
+    bars = quotes.select("code", "trade_date")
+    per_day = bars.groupBy("trade_date").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_day.select("trade_date", F.coalesce(F.sum("_n").over(
+        Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("trade_date").orderBy("code"))
+    return (bars.withColumn("_rank", rank).join(offsets, "trade_date")
+            .select((F.col("_offset") + F.col("_rank")).cast("long").alias("pos"), "code", "trade_date"))
 
 
 def union_bars(parts: list) -> DataFrame:

@@ -13,6 +13,7 @@ batch id with overwrite, and reads only thresholds of earlier batches, so a
 batch replayed after a failure or restart rewrites exactly the same rows.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,8 @@ def stored_thresholds(spark: SparkSession, store: str, before_batch: int) -> Dat
     path = _folder(store, "thresholds")
     try:
         t = spark.read.schema("code string, last_day date, batch_id long").parquet(path)
-    except Exception:
+    except AnalysisException:
+        # No batch has stored anything yet.
         return spark.createDataFrame([], "code string, last_day date")
     return (t.where(F.col("batch_id") < before_batch)
             .groupBy("code").agg(F.max("last_day").alias("last_day")))

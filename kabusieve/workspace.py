@@ -2,7 +2,9 @@
 
 Jobs that write stores, snapshots, outboxes or streaming checkpoints place
 them under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
-never on a machine-local temporary folder.  Each run takes a fresh subfolder.
+never on a machine-local temporary folder.  A session without one falls back
+to its SQL warehouse folder, the other location a cluster configures as
+shared storage.  Each run takes a fresh subfolder.
 """
 
 import uuid
@@ -11,14 +13,11 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder"
-        )
-    return root.rstrip("/")
+    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+        root = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
+        if root:
+            return root.rstrip("/") if key == "spark.checkpoint.dir" else f"{root.rstrip('/')}/_kabusieve_work"
+    raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
