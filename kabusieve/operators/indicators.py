@@ -121,3 +121,17 @@ def technical_indicators(quotes: DataFrame, price: str = "adj_close") -> DataFra
         (mid + F.lit(2.0) * sd).alias("bb_upper"),
         (mid - F.lit(2.0) * sd).alias("bb_lower"),
     )
+
+
+def sector_momentum(indicators: DataFrame, listed: DataFrame, column: str = "chg25") -> DataFrame:
+    """sector, trade_date, companies, mean_change: mean price change of a sector's listed companies.
+
+    ``indicators`` holds code, trade_date and ``column``; codes missing from
+    the company table drop out, null changes are ignored.  The company table
+    has one row per listed company, so adaptive execution broadcasts it when
+    its measured size allows.
+    """
+    sectors = listed.select("code", F.col("sector17_name").alias("sector"))
+    joined = indicators.select("code", "trade_date", F.col(column).alias("_chg")).join(sectors, "code")
+    return (joined.where(F.col("_chg").isNotNull()).groupBy("sector", "trade_date")
+            .agg(F.count(F.lit(1)).alias("companies"), F.avg("_chg").alias("mean_change")))

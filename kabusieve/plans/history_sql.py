@@ -4,7 +4,7 @@ ROWS_CTE = """
 r AS (SELECT DISTINCT ON (run_date, code) * FROM screen_history),
 days AS (SELECT DISTINCT run_date FROM screen_history)"""
 
-SCREEN_CHANGES_SQL = f"""WITH {ROWS_CTE}
+CHANGES_BODY = """
 SELECT c.run_date, c.run_date - 1 AS previous_date, 'added' AS change, c.code, c.company_name, c.sector, c.tier
 FROM r c WHERE c.run_date - 1 IN (SELECT run_date FROM days)
   AND NOT EXISTS (SELECT 1 FROM r p WHERE p.run_date = c.run_date - 1 AND p.code = c.code)
@@ -13,6 +13,8 @@ SELECT p.run_date + 1, p.run_date, 'removed', p.code, p.company_name, p.sector,
 FROM r p WHERE p.run_date + 1 IN (SELECT run_date FROM days)
   AND NOT EXISTS (SELECT 1 FROM r c WHERE c.run_date = p.run_date + 1 AND c.code = p.code)"""
 
+SCREEN_CHANGES_SQL = f"WITH {ROWS_CTE}\n{CHANGES_BODY}"
+
 SNAPSHOT_DATES_SQL = """
 SELECT run_date, (run_date - 1) IN (SELECT DISTINCT run_date FROM screen_history) AS has_baseline,
        count(DISTINCT code) AS rows
@@ -32,3 +34,13 @@ nr AS (SELECT DISTINCT run_date, code, company_name, sector, tier FROM screen_hi
 orr AS (SELECT DISTINCT run_date, code, company_name, sector, tier FROM screen_history WHERE run_date = (SELECT d FROM o))
 SELECT 'newer' AS side, * FROM nr WHERE code NOT IN (SELECT code FROM orr)
 UNION ALL SELECT 'older', * FROM orr WHERE code NOT IN (SELECT code FROM nr)"""
+
+SCREEN_TURNOVER_SQL = f"""WITH {ROWS_CTE},
+ch AS ({CHANGES_BODY})
+SELECT h.month, h.report_days, h.companies, coalesce(c.added, 0) AS added, coalesce(c.removed, 0) AS removed
+FROM (SELECT date_trunc('month', run_date)::DATE AS month, count(DISTINCT run_date) AS report_days,
+             count(DISTINCT code) AS companies FROM screen_history GROUP BY 1) h
+LEFT JOIN (SELECT date_trunc('month', run_date)::DATE AS month,
+                  CAST(sum(CASE WHEN change = 'added' THEN 1 ELSE 0 END) AS BIGINT) AS added,
+                  CAST(sum(CASE WHEN change = 'removed' THEN 1 ELSE 0 END) AS BIGINT) AS removed
+           FROM ch GROUP BY 1) c USING (month)"""

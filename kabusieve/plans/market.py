@@ -153,3 +153,8 @@ def is_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = read_table(spark, data_dir, "holidays")
     return cal.latest_business_days(spark, holidays, CALENDAR_START, CALENDAR_END)
+
+
+def sector_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 25-day price change per sector and trading day over listed companies."""
+    return ind.sector_momentum(ind.price_changes(_store(spark, data_dir)), read_table(spark, data_dir, "listed"))

@@ -144,3 +144,8 @@ BOLLINGER_SQL = _pick("(bb_upper + bb_lower) / 2 AS middle, bb_upper AS upper, b
 
 UNION_ALL_SQL = """
 SELECT 'fetches' AS source, code, trade_date, close, volume FROM quote_fetches"""
+
+SECTOR_MOMENTUM_SQL = f"""
+SELECT l.sector17_name AS sector, p.trade_date, count(*) AS companies, avg(p.chg25) AS mean_change
+FROM ({PRICE_CHANGES_SQL}) p JOIN listed l USING (code)
+WHERE p.chg25 IS NOT NULL GROUP BY l.sector17_name, p.trade_date"""
