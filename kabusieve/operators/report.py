@@ -1,8 +1,11 @@
 """Company reports: latest metrics, trailing growth statistics and the
 consolidated screen report.
 
-Long tables (one row per series and code) are turned wide with conditional
-aggregation, one ``groupBy('code')`` instead of a chain of joins.
+Everything is read from the two per-company tables of
+:mod:`kabusieve.operators.screens` (one row per code and report set): wide
+reports select their columns directly, and the long tables (one row per
+series and code) unpivot them with one ``explode``, instead of a chain of
+per-series aggregates and joins.
 """
 
 from pyspark.sql import DataFrame

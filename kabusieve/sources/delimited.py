@@ -53,11 +53,11 @@ def scan_listed(spark: SparkSession, path: str) -> DataFrame:
     return convert(read_text_table(spark, path, LISTED), LISTED)
 
 
-def _quote_text(df: DataFrame, clean) -> DataFrame:
+def _quote_text(df: DataFrame, clean, tokens=NULL_TOKENS) -> DataFrame:
     return df.select(
-        null_tokens_to_null("code").alias("code"),
-        null_tokens_to_null("trade_date").alias("trade_date"),
-        *[clean(null_tokens_to_null(c)).try_cast("double").alias(c) for c in PRICE_VOLUME_COLUMNS])
+        null_tokens_to_null("code", tokens).alias("code"),
+        null_tokens_to_null("trade_date", tokens).alias("trade_date"),
+        *[clean(null_tokens_to_null(c, tokens)).try_cast("double").alias(c) for c in PRICE_VOLUME_COLUMNS])
 
 
 def scan_tolerant(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> DataFrame:
@@ -67,7 +67,7 @@ def scan_tolerant(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> DataFra
     doubles.  A missing file gives zero rows with these columns.
     """
     raw = read_text_table(spark, path, QUOTE_TEXT)
-    return _quote_text(raw, lambda c: c)
+    return _quote_text(raw, lambda c: c, tokens)
 
 
 def scan_grouped_numbers(spark: SparkSession, path: str) -> DataFrame:

@@ -26,7 +26,7 @@ def statements(spark, rows):
     return spark.createDataFrame(rows, STATEMENTS)
 
 
-def annual_eps(spark, code, values, start_year=2018):
+def annual_eps(code, values, start_year=2018):
     return [filing(code, f"{start_year + i}-12-31", eps=str(v)) for i, v in enumerate(values)]
 
 

@@ -52,7 +52,7 @@ def test_decumulate_ytd(spark):
     ([-10, 10, 20, 40], False),       # growth from a negative base is -2
 ])
 def test_screen_eps_annual(spark, values, passes):
-    m = se.MetricSeries(statements(spark, annual_eps(spark, "A", values)))
+    m = se.MetricSeries(statements(spark, annual_eps("A", values)))
     assert codes(sc.screen_eps_annual(m)) == (["A"] if passes else [])
 
 
@@ -137,7 +137,7 @@ def test_financial_ratios_zero_divisor(spark):
 
 
 def test_last_n_periods_keeps_growth_of_full_history(spark):
-    m = se.MetricSeries(statements(spark, annual_eps(spark, "A", [100, 200, 300, 400])))
+    m = se.MetricSeries(statements(spark, annual_eps("A", [100, 200, 300, 400])))
     kept = sc.kept_periods(m, "eps_annual").orderBy("period_end").collect()
     assert [r["recency"] for r in kept] == [3, 2, 1]
     assert kept[0]["growth"] == pytest.approx(1.0)
