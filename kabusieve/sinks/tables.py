@@ -49,5 +49,7 @@ def append_load(quotes: DataFrame, path: str, load_id: str) -> None:
     The store keeps one row per code and day because a load only carries
     bars dated after each code's last stored day.
     """
-    (with_month(quotes).withColumn("load", F.lit(load_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load", "month").parquet(path))
+    rows = (with_month(quotes).withColumn("load", F.lit(load_id))
+            .repartitionByRange("trade_date", "code").sortWithinPartitions("trade_date", "code"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load", "month").parquet(path))
