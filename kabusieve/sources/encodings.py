@@ -36,17 +36,39 @@ def decode_text(content: pd.Series) -> pd.Series:
     return content.map(_decode)
 
 
-def scan_any_encoding(spark: SparkSession, root: str, file_glob: str = "*.csv") -> DataFrame:
-    """run_date, code, company_name, sector, tier of every report file under ``root``.
+# Widest report a file may hold; extra fields beyond it are ignored.
+MAX_FIELDS = 64
+_WIDE = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
 
-    Files sit in one folder per report date: ``<root>/<YYYY-MM-DD or run_date=YYYY-MM-DD>/<file>``.
+
+def _as_array(parsed: str):
+    return F.array(*[F.col(f"{parsed}.c{i}") for i in range(MAX_FIELDS)])
+
+
+def scan_any_encoding(spark: SparkSession, root: str, file_glob: str = "*.csv",
+                      columns=REPORT_FIELDS) -> DataFrame:
+    """run_date plus ``columns`` of every report file under ``root``.
+
+    Files sit in one folder per report date:
+    ``<root>/<YYYY-MM-DD or run_date=YYYY-MM-DD>/<file>``.  Columns are found
+    by the names in each file's header, so files may order them differently
+    or carry more columns; a column a file lacks reads as null.  Each file is
+    decoded once and each line parsed once; the parsed header travels with
+    the file's lines, so no join is needed.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
              .option("recursiveFileLookup", "true").load(root).select("path", "content"))
     folder = F.regexp_extract("path", r"/(?:run_date=)?([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1)
     text = files.select(F.try_to_date(folder).alias("run_date"), decode_text("content").alias("text"))
-    lines = text.select("run_date", F.posexplode(F.split("text", r"\r?\n")).alias("pos", "line"))
-    body = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
-    schema = ", ".join(f"{c} STRING" for c in REPORT_FIELDS)
-    parsed = body.select("run_date", F.from_csv("line", schema).alias("r"))
-    return parsed.select("run_date", *[F.col(f"r.{c}").alias(c) for c in REPORT_FIELDS])
+    lines = text.select("run_date", F.split("text", r"\r?\n").alias("lines"))
+    exploded = lines.select("run_date", F.from_csv(F.element_at("lines", 1), _WIDE).alias("_h"),
+                            F.posexplode("lines").alias("pos", "line"))
+    parsed = (exploded.where((F.col("pos") > 0) & (F.col("line") != ""))
+              .select("run_date", "_h", F.from_csv("line", _WIDE).alias("_r")))
+    arrays = parsed.select("run_date", _as_array("_h").alias("header"), _as_array("_r").alias("f"))
+
+    def pick(name):
+        pos = F.array_position("header", name)
+        return F.when(pos > 0, F.element_at("f", pos.cast("int")))
+
+    return arrays.select("run_date", *[pick(c).alias(c) for c in columns])

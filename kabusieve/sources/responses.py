@@ -53,32 +53,33 @@ BODY_SCHEMAS = {
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
-def _records(endpoint: str) -> Column:
-    """The parsed record array of a body, null unless the body is well formed."""
-    key = RECORD_KEYS[endpoint]
-    parsed = F.from_json(F.col("body"), BODY_SCHEMAS[endpoint], _PARSE_OPTIONS)
-    return F.when(parsed[CORRUPT].isNull(), parsed[key])
+def _parse(endpoint: str) -> Column:
+    """The body parsed with the endpoint's declared schema (one parse per row)."""
+    return F.from_json(F.col("body"), BODY_SCHEMAS[endpoint], _PARSE_OPTIONS)
 
 
-def _well_formed() -> Column:
-    cond = None
-    for endpoint in RECORD_KEYS:
-        branch = F.col("endpoint") == endpoint
-        ok = branch & _records(endpoint).isNotNull()
-        cond = ok if cond is None else cond | ok
-    return F.coalesce(cond, F.lit(False))
-
-
-def rejection_reason() -> Column:
-    """'no_response', 'http_error' or 'malformed'; null for a usable response."""
-    return (F.when(F.col("status").isNull() | F.col("body").isNull(), F.lit("no_response"))
-            .when(F.col("status") != 200, F.lit("http_error"))
-            .when(~_well_formed(), F.lit("malformed")))
+def _records(parsed: str, endpoint: str) -> Column:
+    """The record array of a parsed body, null unless the body is well formed."""
+    return F.when(F.col(f"{parsed}.{CORRUPT}").isNull(), F.col(f"{parsed}.{RECORD_KEYS[endpoint]}"))
 
 
 def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
-    """request_id, endpoint, query, status, reason of every unusable response."""
-    return (responses.select("request_id", "endpoint", "query", "status", rejection_reason().alias("reason"))
+    """request_id, endpoint, query, status, reason of every unusable response.
+
+    Each body is parsed only with the schema of its own endpoint (the other
+    branches are not evaluated); the reason is read from the parsed value.
+    """
+    endpoints = list(RECORD_KEYS)
+    parsed = responses.select(
+        "request_id", "endpoint", "query", "status", "body",
+        *[F.when(F.col("endpoint") == ep, _parse(ep)).alias(f"_p{i}") for i, ep in enumerate(endpoints)])
+    well_formed = F.lit(False)
+    for i, ep in enumerate(endpoints):
+        well_formed = well_formed | ((F.col("endpoint") == ep) & _records(f"_p{i}", ep).isNotNull())
+    reason = (F.when(F.col("status").isNull() | F.col("body").isNull(), F.lit("no_response"))
+              .when(F.col("status") != 200, F.lit("http_error"))
+              .when(~F.coalesce(well_formed, F.lit(False)), F.lit("malformed")))
+    return (parsed.select("request_id", "endpoint", "query", "status", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -86,9 +87,11 @@ def usable_records(responses: DataFrame, endpoint: str) -> DataFrame:
     """One row per record of the usable responses of one endpoint (columns: request_id, query, r)."""
     picked = responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200)
                              & F.col("body").isNotNull())
-    arrays = picked.select("request_id", "query", _records(endpoint).alias("_records"))
-    return arrays.where(F.col("_records").isNotNull()).select(
-        "request_id", "query", F.explode("_records").alias("r"))
+    parsed = picked.select("request_id", "query", _parse(endpoint).alias("_p"))
+    # A malformed body explodes to nothing; referencing the records once keeps
+    # the parse from being repeated for a separate null filter.
+    return parsed.select("request_id", "query",
+                         F.explode(F.coalesce(_records("_p", endpoint), F.array())).alias("r"))
 
 
 def _date(c: Column) -> Column:

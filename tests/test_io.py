@@ -210,3 +210,14 @@ def test_session_defaults(spark):
     from kabusieve.session import shuffle_partitions_for
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024 ** 4) == 819200
+
+
+def test_report_columns_found_by_header(spark):
+    root = scratch()
+    os.makedirs(os.path.join(root, "2025-12-01"))
+    # Made-up report with extra columns in another order.
+    text = "tier,eps_annual,code,sector,company_name\n全条件,1.5,0130,IT,\"Alpha, Inc.\"\n"
+    with open(os.path.join(root, "2025-12-01", "report.csv"), "wb") as f:
+        f.write(text.encode("shift_jis"))
+    got = encodings.scan_any_encoding(spark, root).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2025, 12, 1), "0130", "Alpha, Inc.", "IT", "全条件")]
