@@ -184,11 +184,11 @@ def screen_as_of(statements: DataFrame, first: dt.date, last: dt.date) -> DataFr
     spans = starts.withColumn(
         "until", F.coalesce(F.date_sub(F.lead("as_of").over(Window.partitionBy("code").orderBy("as_of")), 1), day1))
     replay = dated.join(spans, "code").where(F.col("disclosed_date") <= F.col("as_of"))
-    keyed = replay.withColumn("code", F.concat_ws("|", F.col("as_of").cast("string"), F.col("code"))).drop(
-        "as_of", "until")
+    # The screen only groups, partitions and joins by ``code``, so a struct of
+    # (as_of, code) keys every replay separately through the same plan.
+    keyed = replay.withColumn("code", F.struct("as_of", "code")).drop("as_of", "until")
     screened = sc.growth_screen(se.MetricSeries(keyed))
-    parts = F.split("code", r"\|", 2)
-    per_span = screened.select(F.to_date(parts[0]).alias("as_of"), parts[1].alias("code"), "tier")
+    per_span = screened.select(F.col("code.as_of").alias("as_of"), F.col("code.code").alias("code"), "tier")
     return (per_span.join(spans, ["code", "as_of"])
             .select(F.explode(F.sequence("as_of", "until")).alias("run_date"), "code", "tier"))
 

@@ -95,13 +95,10 @@ def refetch_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = _fetches(spark, data_dir)
     holidays = read_table(spark, data_dir, "holidays")
+    # The business calendar spans the stored trading days (a bounded list of dates).
     span = fetches.agg(F.min("trade_date").alias("a"), F.max("trade_date").alias("b"))
-    # The business calendar spans the stored trading days; its bounds come
-    # from one small aggregate over the fetches.
-    a, b = span.first()
-    if a is None:
-        return spark.createDataFrame([], "code string, missing_date date")
-    business = cal.business_calendar(spark, holidays, a, b).where("business").select("calendar_date")
+    days = span.select(F.explode(F.sequence("a", "b")).alias("calendar_date"))
+    business = cal.mark_business_days(days, holidays).where("business").select("calendar_date")
     return qt.missing_trading_days(fetches, business)
 
 
