@@ -10,7 +10,9 @@ from kabusieve.operators import report as rp
 from kabusieve.operators import screens as sc
 from kabusieve.operators import series as se
 from kabusieve.operators.snapshots import latest_report_codes
+from kabusieve.sinks import snapshots
 from kabusieve.tables import read_table
+from kabusieve.workspace import run_folder
 
 
 def _statements(spark, data_dir):
@@ -129,7 +131,10 @@ def consolidated_report_of(statements: DataFrame, listed: DataFrame) -> DataFram
 
 
 def consolidated_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consolidated_report_of(_statements(spark, data_dir), read_table(spark, data_dir, "listed"))
+    """The report; it is also written in report order under a run folder when it has rows."""
+    report = consolidated_report_of(_statements(spark, data_dir), read_table(spark, data_dir, "listed"))
+    snapshots.write_report(report, f"{run_folder(spark, 'consolidated_report')}/report")
+    return report
 
 
 def screen_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +142,11 @@ def screen_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest metrics of the newest report's codes; their five full histories are written too."""
     watch = latest_report_codes(read_table(spark, data_dir, "screen_history"))
-    return rp.watchlist_metrics(_metrics(spark, data_dir), watch, read_table(spark, data_dir, "listed"))
+    metrics = _metrics(spark, data_dir)
+    snapshots.write_series(sc.selected_series(metrics, watch), f"{run_folder(spark, 'watchlist')}/series")
+    return rp.watchlist_metrics(metrics, watch, read_table(spark, data_dir, "listed"))
 
 
 def listed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

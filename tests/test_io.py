@@ -221,3 +221,13 @@ def test_report_columns_found_by_header(spark):
         f.write(text.encode("shift_jis"))
     got = encodings.scan_any_encoding(spark, root).collect()
     assert [tuple(r) for r in got] == [(dt.date(2025, 12, 1), "0130", "Alpha, Inc.", "IT", "全条件")]
+
+
+def test_report_written_in_order_and_not_when_empty(spark):
+    folder = scratch()
+    report = spark.createDataFrame([("B", "all"), ("A", "all"), ("C", "eps_only")], "code string, tier string")
+    assert snapshots.write_report(report, os.path.join(folder, "report"))
+    back = [(r["code"], r["tier"]) for r in spark.read.parquet(os.path.join(folder, "report")).collect()]
+    assert back == [("C", "eps_only"), ("A", "all"), ("B", "all")]
+    assert not snapshots.write_report(report.limit(0), os.path.join(folder, "empty"))
+    assert not os.path.exists(os.path.join(folder, "empty"))
