@@ -44,3 +44,33 @@ LEFT JOIN (SELECT date_trunc('month', run_date)::DATE AS month,
                   CAST(sum(CASE WHEN change = 'added' THEN 1 ELSE 0 END) AS BIGINT) AS added,
                   CAST(sum(CASE WHEN change = 'removed' THEN 1 ELSE 0 END) AS BIGINT) AS removed
            FROM ch GROUP BY 1) c USING (month)"""
+
+CHANGE_DIGEST_SQL = f"""WITH {ROWS_CTE},
+ch AS ({CHANGES_BODY}),
+entries AS (
+  SELECT run_date, previous_date, change, code,
+         '• ' || coalesce(code, 'N/A') || ' ' || coalesce(company_name, 'N/A') || chr(10)
+         || '  [' || coalesce(sector, 'N/A') || '] ' || coalesce(tier, 'N/A') AS entry
+  FROM ch
+),
+sections AS (
+  SELECT run_date, previous_date, change, count(*) AS n,
+         CASE change WHEN 'added' THEN '🆕 新規追加 (' ELSE '❌ 削除 (' END || count(*) || '銘柄):'
+           || chr(10) || string_agg(entry, chr(10) ORDER BY code) || chr(10) AS section
+  FROM entries GROUP BY run_date, previous_date, change
+),
+digest AS (
+  SELECT run_date, previous_date,
+         CAST(coalesce(max(CASE WHEN change = 'added' THEN n END), 0) AS BIGINT) AS added,
+         CAST(coalesce(max(CASE WHEN change = 'removed' THEN n END), 0) AS BIGINT) AS removed,
+         '📊 銘柄変動通知' || chr(10) || chr(10) || '📅 ' || CAST(previous_date AS VARCHAR) || ' → '
+           || CAST(run_date AS VARCHAR) || chr(10)
+           || coalesce(chr(10) || max(CASE WHEN change = 'added' THEN section END), '')
+           || coalesce(chr(10) || max(CASE WHEN change = 'removed' THEN section END), '') AS full_text
+  FROM sections GROUP BY run_date, previous_date
+)
+SELECT run_date, previous_date, added, removed,
+       CASE WHEN length(full_text) > 2000
+            THEN substring(full_text, 1, 1900) || chr(10) || chr(10) || '（メッセージが長いため省略されました）'
+            ELSE full_text END AS message
+FROM digest"""
