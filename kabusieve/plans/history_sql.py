@@ -74,3 +74,11 @@ SELECT run_date, previous_date, added, removed,
             THEN substring(full_text, 1, 1900) || chr(10) || chr(10) || '（メッセージが長いため省略されました）'
             ELSE full_text END AS message
 FROM digest"""
+
+SCREEN_TENURE_SQL = """
+WITH d AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS n FROM (SELECT DISTINCT run_date FROM screen_history)),
+p AS (SELECT DISTINCT code, run_date FROM screen_history),
+i AS (SELECT p.code, p.run_date, d.n - row_number() OVER (PARTITION BY p.code ORDER BY p.run_date) AS stay
+      FROM p JOIN d USING (run_date))
+SELECT code, min(run_date) AS first_day, max(run_date) AS last_day, count(*) AS report_days
+FROM i GROUP BY code, stay"""
