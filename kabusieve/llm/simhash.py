@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kabusieve.llm.components import connected_components
 from kabusieve.llm.runs import equal_key_runs, spanning_forest
-from kabusieve.llm.storage import materialize
+from kabusieve.llm.storage import free_name, materialize
 
 SEED = 42
 BLOCK = 1 << 16
@@ -136,16 +136,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = near_duplicate_classes(docs, id_col, text_col, shingle_words, max_bits)
     keys = classes.groupBy("component").agg(F.min_by(F.struct("id", "text_hash"), F.struct(
         F.col("id").isNull(), "id", "text_hash")).alias("kept")).select("kept.id", "kept.text_hash")
-    kept = docs.alias("docs").join(
-        keys.alias("keys"), F.col(f"docs.{id_col}").eqNullSafe(F.col("keys.id"))
-        & (F.xxhash64(F.col(f"docs.{text_col}")) == F.col("keys.text_hash")), "left_semi")
-    return first_of_each(kept, [F.col(id_col), F.xxhash64(text_col)])
-
-
-def first_of_each(df: DataFrame, keys: list) -> DataFrame:
-    """One row for each combination of the expressions ``keys``, with the columns of ``df``."""
-    place = "_place"
-    while place in df.columns:
-        place += "_"
-    return df.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(keys[0]))).where(
-        F.col(place) == 1).drop(place)
+    row, place = free_name(docs, "row"), free_name(docs, "place")
+    keys = keys.select(F.xxhash64("id", "text_hash").alias("key"))
+    marked = docs.withColumn(row, F.xxhash64(F.col(id_col), F.xxhash64(text_col)))
+    kept = marked.join(keys, marked[row] == keys.key, "left_semi")
+    same_row = Window.partitionBy(row).orderBy(row)
+    return kept.withColumn(place, F.row_number().over(same_row)).where(F.col(place) == 1).drop(row, place)

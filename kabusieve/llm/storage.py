@@ -14,3 +14,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, f"llm/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
