@@ -44,8 +44,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned from two thirds of the labelled documents."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    model = quality.fit_quality(docs.select("doc_id", "text").where(~held_out(3, 1)).join(
-        labels.select("doc_id", "quality"), "doc_id"))
+    known = labels.select("doc_id", "quality").where(~held_out(3, 1))
+    model = quality.fit_quality(quality.labelled_texts(docs.select("doc_id", "text"), known))
     return docs.select("doc_id", held_out(3, 1).alias("held_out"), model.predict(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -25,6 +25,7 @@ for _letters, _kind in ((b"abcdefghijklmnopqrstuvwxyz", 1), (b"ABCDEFGHIJKLMNOPQ
 OWN = 10
 FEATURES = 3 * OWN + 1
 TEXT_AT_ONCE = 1 << 21
+SAMPLE_ROWS = 3_000
 
 
 def line_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +125,16 @@ class LineQuality:
         return F.arrow_udf(compute, "double")(text)
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = 3_000,
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``docs`` that a sample of about ``sample_rows`` rows of ``labels`` marks, with their labels.
+
+    The sample's size doesn't grow with the input, so it is broadcast and the
+    texts don't move.
+    """
+    return docs.join(F.broadcast(bounded_sample(labels, sample_rows)), key)
+
+
+def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS,
                 lines_each: int = 64, steps: int = 200) -> LineQuality:
     """Learn from texts marked good (1) or bad (0); every line takes its text's label.
 
