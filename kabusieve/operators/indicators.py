@@ -56,7 +56,9 @@ def pct_change(c: str, n: int) -> Column:
 
 
 def _price(quotes: DataFrame, price: str) -> DataFrame:
-    return quotes.select("code", "trade_date", F.col(price).alias("adj_close"))
+    """Prices by code and day; those that aren't finite count as missing, or running totals would never recover."""
+    finite = F.abs(F.col(price)) < float("inf")
+    return quotes.select("code", "trade_date", F.when(finite, F.col(price)).alias("adj_close"))
 
 
 def moving_averages(quotes: DataFrame, windows=(5, 25, 75), price: str = "adj_close") -> DataFrame:

@@ -19,6 +19,9 @@ from kabusieve.schemas import BAR_COLUMNS
 # Fetches before this instant form the stored side of a split, the rest are incoming.
 DEFAULT_CUTOFF = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
 
+# Codes that share this many first letters are ranked together.
+BLOCK_LETTERS = 4
+
 
 def _latest_by(df: DataFrame, keys: list, order: list, payload: list) -> DataFrame:
     best = df.groupBy(*keys).agg(
@@ -26,11 +29,14 @@ def _latest_by(df: DataFrame, keys: list, order: list, payload: list) -> DataFra
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
 
-def build_quote_store(fetches: DataFrame) -> DataFrame:
-    """One bar per (code, trade_date): the latest fetch wins, then the larger fetch_id."""
+def build_quote_store(fetches: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
+    """One bar per (code, trade_date): the latest fetch wins, then the larger fetch_id.
+
+    Only ``columns`` of the bars are read and shuffled.
+    """
     ordered = fetches.select("code", "trade_date", F.col("fetched_at").alias("_at"),
-                             F.col("fetch_id").alias("_id"), *BAR_COLUMNS)
-    return _latest_by(ordered, ["code", "trade_date"], ["_at", "_id"], BAR_COLUMNS)
+                             F.col("fetch_id").alias("_id"), *columns)
+    return _latest_by(ordered, ["code", "trade_date"], ["_at", "_id"], list(columns))
 
 
 def split_fetches(fetches: DataFrame, cutoff=DEFAULT_CUTOFF):
@@ -85,14 +91,16 @@ def freshness(last_dates: DataFrame, latest_business: Column) -> DataFrame:
                        (F.col("last_date") >= latest_business).alias("fresh"))
 
 
-def incremental_rows(stored_store: DataFrame, incoming_store: DataFrame,
+def incremental_rows(stored_store: DataFrame, incoming: DataFrame,
                      latest_business: Column) -> DataFrame:
     """Bars to append: incoming bars after each stored code's last day, none if fresh.
 
-    Codes that are only incoming are ignored; old bars are never revised.
+    ``incoming`` are fetched bars; only those dated late enough are reduced to
+    one per day.  Codes that are only incoming are ignored; old bars are never
+    revised.
     """
     stored_max = stored_store.select(F.max("trade_date")).scalar()
-    new = rows_after_last_date(stored_store, incoming_store)
+    new = build_quote_store(rows_after_last_date(stored_store, incoming))
     return new.where(F.coalesce(stored_max < latest_business, F.lit(True)))
 
 
@@ -162,18 +170,22 @@ def distinct_codes(statements: DataFrame, quotes: DataFrame) -> DataFrame:
 def quote_order(quotes: DataFrame) -> DataFrame:
     """pos, code, trade_date in the store's row order: trade_date, then code.
 
-    The position is the number of bars on earlier trading days plus the bar's
-    rank among that day's codes.  Both parts come from the data, so positions
-    do not depend on partitioning or task retries: per-day counts are a small
-    table (one row per trading day) whose running total gives each day's
-    offset, and a day's bars hold at most one row per code.
+    The position is the number of bars before the bar's block plus its rank in
+    the block, where a block holds one day's codes with the same beginning.
+    Both parts come from the data, so positions do not depend on partitioning
+    or task retries, and more companies make more blocks instead of larger
+    ones.  Running totals are taken over days, and over the blocks of each day.
     """
-    bars = quotes.select("code", "trade_date")
-    per_day = bars.groupBy("trade_date").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_day.select("trade_date", F.coalesce(F.sum("_n").over(
-        Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    rank = F.row_number().over(Window.partitionBy("trade_date").orderBy("code"))
-    return (bars.withColumn("_rank", rank).join(offsets, "trade_date")
+    before = (Window.unboundedPreceding, -1)
+    bars = quotes.select("code", "trade_date", F.coalesce(F.left("code", F.lit(BLOCK_LETTERS)), F.lit("")).alias("_block"))
+    blocks = bars.groupBy("trade_date", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    in_day = F.sum("_n").over(Window.partitionBy("trade_date").orderBy("_block").rowsBetween(*before))
+    days = blocks.groupBy("trade_date").agg(F.sum("_n").alias("_day")).select("trade_date", F.sum("_day").over(
+        Window.orderBy("trade_date").rowsBetween(*before)).alias("_earlier"))
+    offsets = blocks.select("trade_date", "_block", in_day.alias("_in_day")).join(days, "trade_date").select(
+        "trade_date", "_block", (F.coalesce("_in_day", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("trade_date", "_block").orderBy("code"))
+    return (bars.withColumn("_rank", rank).join(offsets, ["trade_date", "_block"])
             .select((F.col("_offset") + F.col("_rank")).cast("long").alias("pos"), "code", "trade_date"))
 
 

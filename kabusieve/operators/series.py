@@ -91,6 +91,11 @@ SERIES_COLUMNS = {
     "roe": ("roe", None, None),
 }
 
+# Columns of filings that series are made of: those that choose filings, the dates shown, and the values.
+FILING_KEYS = ("disclosure_no", "code", "doc_type", "period_type", "period_end")
+FILING_DATES = ("disclosed_date", "period_start", "fiscal_year_start")
+FILING_VALUES = ("eps", "net_sales", "profit", "equity")
+
 
 class MetricSeries:
     """The five metric series of one statements table.
@@ -99,11 +104,19 @@ class MetricSeries:
     share a single hash partitioning of the filings by code.  ``compat=True``
     reproduces the legacy numeric cleanup and unguarded division (see
     :func:`kabusieve.functions.numeric.number_or_zero` and ``ratio``).
+
+    Only ``columns`` are read beside the keys.  The others count as missing, so
+    series that need them must not be used.
     """
 
-    def __init__(self, statements: DataFrame, compat: bool = False):
+    def __init__(self, statements: DataFrame, compat: bool = False, columns=(*FILING_DATES, *FILING_VALUES)):
         self.compat = compat
-        self.resolved = ResolvedFilings(statements)
+        resolved = ResolvedFilings(statements.select(*FILING_KEYS, *columns))
+        absent = {c: F.lit(None).cast(statements.schema[c].dataType)
+                  for c in (*FILING_DATES, *FILING_VALUES) if c not in columns}
+        resolved.annual, resolved.quarterly = (df.withColumns(absent) if absent else df
+                                               for df in (resolved.annual, resolved.quarterly))
+        self.resolved = resolved
         self.annual = annual_base(self.resolved.annual, compat)
         self.quarter = quarter_base(self.resolved.quarterly, compat)
         self.eps_annual = self.annual.select("disclosed_date", "code", "period_start", "period_end",

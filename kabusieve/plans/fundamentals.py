@@ -10,7 +10,9 @@ from kabusieve.operators import report as rp
 from kabusieve.operators import screens as sc
 from kabusieve.operators import series as se
 from kabusieve.operators.snapshots import latest_report_codes
+from kabusieve.schemas import STATEMENT_NUMERIC_COLUMNS
 from kabusieve.sinks import snapshots
+from kabusieve.sinks.tables import stage
 from kabusieve.tables import read_table
 from kabusieve.workspace import run_folder
 
@@ -19,8 +21,9 @@ def _statements(spark, data_dir):
     return read_table(spark, data_dir, "statements")
 
 
-def _metrics(spark, data_dir) -> se.MetricSeries:
-    return se.MetricSeries(_statements(spark, data_dir))
+def _metrics(spark, data_dir, *values, dates=()) -> se.MetricSeries:
+    """Series that read only the named ``values`` (all by default) and ``dates`` of the filings."""
+    return se.MetricSeries(_statements(spark, data_dir), columns=(*dates, *(values or se.FILING_VALUES)))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +39,8 @@ def filter_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.ResolvedFilings(_statements(spark, data_dir)).tagged()
+    return fl.ResolvedFilings(_statements(spark, data_dir).select(
+        "disclosed_date", *se.FILING_KEYS, *STATEMENT_NUMERIC_COLUMNS)).tagged()
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,34 +48,35 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = fl.latest_annual(fl.ResolvedFilings(_statements(spark, data_dir)))
+    latest = fl.latest_annual(fl.ResolvedFilings(_statements(spark, data_dir).select(
+        *se.FILING_KEYS, *STATEMENT_NUMERIC_COLUMNS)))
     listed = read_table(spark, data_dir, "listed").select("code", "sector17_name")
     return (fl.with_ratios(latest).join(listed, "code")
             .select("code", "sector17_name", "period_end", *fl.RATIO_COLUMNS))
 
 
 def eps_growth_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _metrics(spark, data_dir).eps_annual
+    return _metrics(spark, data_dir, "eps", dates=se.FILING_DATES).eps_annual
 
 
 def eps_growth_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _metrics(spark, data_dir).eps_quarter
+    return _metrics(spark, data_dir, "eps", dates=se.FILING_DATES).eps_quarter
 
 
 def sales_growth_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _metrics(spark, data_dir).sales_annual
+    return _metrics(spark, data_dir, "net_sales", dates=se.FILING_DATES).sales_annual
 
 
 def decumulate_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.decumulate_ytd(fl.ResolvedFilings(_statements(spark, data_dir)).quarterly)
+    return se.decumulate_ytd(_metrics(spark, data_dir, "net_sales", dates=se.FILING_DATES).resolved.quarterly)
 
 
 def sales_growth_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _metrics(spark, data_dir).sales_quarter
+    return _metrics(spark, data_dir, "net_sales", dates=se.FILING_DATES).sales_quarter
 
 
 def roe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _metrics(spark, data_dir).roe
+    return _metrics(spark, data_dir, "profit", "equity", dates=se.FILING_DATES).roe
 
 
 def last_n_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,31 +86,35 @@ def last_n_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_periods_above(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.all_periods_above(sc.kept_periods(_metrics(spark, data_dir), "eps_annual"), "growth", 0.25)
+    return sc.all_periods_above(sc.kept_periods(_metrics(spark, data_dir, "eps"), "eps_annual"), "growth", 0.25)
 
 
 def screen_eps_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.screen_eps_annual(_metrics(spark, data_dir))
+    return sc.screen_eps_annual(_metrics(spark, data_dir, "eps"))
 
 
 def growth_accelerating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.growth_accelerating(_metrics(spark, data_dir))
+    return sc.growth_accelerating(_metrics(spark, data_dir, "eps"))
 
 
 def screen_eps_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.screen_eps_quarterly(_metrics(spark, data_dir))
+    return sc.screen_eps_quarterly(_metrics(spark, data_dir, "eps"))
 
 
 def screen_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.screen_sales(_metrics(spark, data_dir))
+    return sc.screen_sales(_metrics(spark, data_dir, "net_sales"))
 
 
 def screen_roe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.screen_roe(_metrics(spark, data_dir))
+    return sc.screen_roe(_metrics(spark, data_dir, "profit", "equity"))
 
 
 def growth_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sc.growth_screen(_metrics(spark, data_dir))
+    """The selected companies; their five metric series are written under a run folder."""
+    folder = run_folder(spark, "growth_screen")
+    screen = stage(spark, sc.growth_screen(_metrics(spark, data_dir)), f"{folder}/screen")
+    snapshots.write_series(sc.selected_series(_metrics(spark, data_dir, dates=se.FILING_DATES), screen), f"{folder}/series")
+    return screen
 
 
 def screen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,21 +139,25 @@ def consolidated_report_of(statements: DataFrame, listed: DataFrame) -> DataFram
     return rp.screen_report(se.MetricSeries(statements), listed)
 
 
+def _report(spark, data_dir) -> DataFrame:
+    return rp.screen_report(_metrics(spark, data_dir), read_table(spark, data_dir, "listed"))
+
+
 def consolidated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report; it is also written in report order under a run folder when it has rows."""
-    report = consolidated_report_of(_statements(spark, data_dir), read_table(spark, data_dir, "listed"))
+    report = _report(spark, data_dir)
     snapshots.write_report(report, f"{run_folder(spark, 'consolidated_report')}/report")
     return report
 
 
 def screen_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.screen_by_sector(consolidated_report(spark, data_dir))
+    return rp.screen_by_sector(_report(spark, data_dir))
 
 
 def watchlist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest metrics of the newest report's codes; their five full histories are written too."""
     watch = latest_report_codes(read_table(spark, data_dir, "screen_history"))
-    metrics = _metrics(spark, data_dir)
+    metrics = _metrics(spark, data_dir, dates=se.FILING_DATES)
     snapshots.write_series(sc.selected_series(metrics, watch), f"{run_folder(spark, 'watchlist')}/series")
     return rp.watchlist_metrics(metrics, watch, read_table(spark, data_dir, "listed"))
 
@@ -154,7 +167,7 @@ def listed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_n_targets(spark: SparkSession, data_dir: str, top_n: int = 50) -> DataFrame:
-    return rp.top_n_targets(growth_screen(spark, data_dir), read_table(spark, data_dir, "listed"), top_n)
+    return rp.top_n_targets(sc.growth_screen(_metrics(spark, data_dir)), read_table(spark, data_dir, "listed"), top_n)
 
 
 def semi_join_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +178,7 @@ def semi_join_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_versus_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     from kabusieve.operators.snapshots import new_versus_stored as compare
-    return compare(growth_screen(spark, data_dir), read_table(spark, data_dir, "screen_history"))
+    return compare(sc.growth_screen(_metrics(spark, data_dir)), read_table(spark, data_dir, "screen_history"))
 
 
 # The 2025 results season replayed by ``screen_as_of_dates``.

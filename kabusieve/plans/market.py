@@ -25,8 +25,8 @@ def _fetches(spark, data_dir):
     return read_table(spark, data_dir, "quote_fetches")
 
 
-def _store(spark, data_dir):
-    return qt.build_quote_store(_fetches(spark, data_dir))
+def _store(spark, data_dir, columns=BAR_COLUMNS):
+    return qt.build_quote_store(_fetches(spark, data_dir), columns)
 
 
 def build_quote_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def rows_after_last_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshness_check(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     holidays = read_table(spark, data_dir, "holidays")
-    last = qt.last_date_per_code(_fetches(spark, data_dir)).select("code", "last_date")
+    last = _fetches(spark, data_dir).groupBy("code").agg(F.max("trade_date").alias("last_date"))
     return qt.freshness(last, cal.latest_business_day(spark, holidays, run_date))
 
 
@@ -69,7 +69,7 @@ def incremental_load(spark: SparkSession, store_path: str, incoming: DataFrame,
     load_id = run_date.isoformat()
     earlier = store.where(F.col("load") != load_id) if "load" in store.columns else store
     earlier = earlier.drop("month", "load")
-    new = qt.incremental_rows(earlier, qt.build_quote_store(incoming),
+    new = qt.incremental_rows(earlier, incoming,
                               cal.latest_business_day(spark, holidays, run_date))
     tables.append_load(new, store_path, load_id)
     return (spark.read.parquet(store_path).where(F.col("load") == load_id)
@@ -129,27 +129,27 @@ def ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.moving_averages(_store(spark, data_dir))
+    return ind.moving_averages(_store(spark, data_dir, ["adj_close"]))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.price_changes(_store(spark, data_dir))
+    return ind.price_changes(_store(spark, data_dir, ["adj_close"]))
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.volatility(_store(spark, data_dir))
+    return ind.volatility(_store(spark, data_dir, ["adj_close"]))
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.rsi(_store(spark, data_dir))
+    return ind.rsi(_store(spark, data_dir, ["adj_close"]))
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.bollinger_bands(_store(spark, data_dir))
+    return ind.bollinger_bands(_store(spark, data_dir, ["adj_close"]))
 
 
 def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ind.technical_indicators(_store(spark, data_dir))
+    return ind.technical_indicators(_store(spark, data_dir, ["adj_close"]))
 
 
 def is_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,4 +164,4 @@ def latest_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 25-day price change per sector and trading day over listed companies."""
-    return ind.sector_momentum(ind.price_changes(_store(spark, data_dir)), read_table(spark, data_dir, "listed"))
+    return ind.sector_momentum(ind.price_changes(_store(spark, data_dir, ["adj_close"])), read_table(spark, data_dir, "listed"))

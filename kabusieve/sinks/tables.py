@@ -27,10 +27,11 @@ def write_quote_store(quotes: DataFrame, path: str) -> None:
 
     A range shuffle on (trade_date, code) makes every written file hold one
     contiguous, ordered slice, so a reader that lists files in order reads
-    the store in its row order.
+    the store in its row order.  The sort starts with the folder's column, as
+    the writer would otherwise sort by it alone.
     """
     ordered = with_month(quotes).repartitionByRange("trade_date", "code")
-    write_table(ordered, path, partition_by="month", sort_within=["trade_date", "code"])
+    write_table(ordered, path, partition_by="month", sort_within=["month", "trade_date", "code"])
 
 
 def read_quote_store(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
@@ -44,12 +45,9 @@ def read_quote_store(spark: SparkSession, path: str, start=None, end=None) -> Da
 
 
 def append_load(quotes: DataFrame, path: str, load_id: str) -> None:
-    """Append one load's bars as its own partition; rerunning the load replaces it.
+    """Append one load's bars as its own partition; rerunning the load replaces all of it.
 
     The store keeps one row per code and day because a load only carries
     bars dated after each code's last stored day.
     """
-    rows = (with_month(quotes).withColumn("load", F.lit(load_id))
-            .repartitionByRange("trade_date", "code").sortWithinPartitions("trade_date", "code"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load", "month").parquet(path))
+    write_quote_store(quotes, f"{path.rstrip('/')}/load={load_id}")
