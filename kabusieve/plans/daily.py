@@ -3,8 +3,9 @@
 1. Rebuild the company dimension from landed listing responses (kept when
    the newest listing holds no company) and quarantine unusable responses.
 2. Merge landed filings into the statements table by disclosure number.
-3. Build the quote store from landed fetches and append the bars of landed
-   quote responses that extend each stored code, unless the store is fresh.
+3. Build the quote store from landed fetches, on the first run only, and append
+   the bars of landed quote responses that extend each stored code, unless the
+   store is fresh.
 4. Run the growth screen on the refreshed tables and store the dated
    snapshot, report and series.
 5. Compare the snapshot with the previous calendar day's and write the
@@ -19,11 +20,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kabusieve.functions.calendar import latest_business_day
 from kabusieve.operators import quotes as qt
 from kabusieve.operators import snapshots as sn
 from kabusieve.plans.exports import store_screen_snapshot
+from kabusieve.plans.market import incremental_load
 from kabusieve.sinks import snapshots as snap
+from kabusieve.sinks.tables import append_load, table_exists
 from kabusieve.sources import responses as rs
 from kabusieve.tables import read_table
 from kabusieve.workspace import run_folder
@@ -46,16 +48,12 @@ def run_daily(spark: SparkSession, data_dir: str, root: str, run_date: dt.date)
     statements = _stage(spark, rs.refresh_statements(read_table(spark, data_dir, "statements"), responses),
                         f"{root}/statements")
 
-    store = _stage(spark, qt.build_quote_store(read_table(spark, data_dir, "quote_fetches"))
-                   .withColumn("month", F.date_format("trade_date", "yyyy-MM")),
-                   f"{root}/quotes", partition_by="month").drop("month")
-    landed = rs.collect_quotes(responses, listed)
-    new = qt.incremental_rows(store, qt.build_quote_store(
-        landed.withColumn("fetched_at", F.lit(None).cast("timestamp"))
-        .withColumn("fetch_id", F.lit(0).cast("long"))),
-        latest_business_day(spark, read_table(spark, data_dir, "holidays"), run_date))
-    (new.withColumn("month", F.date_format("trade_date", "yyyy-MM"))
-     .write.mode("append").partitionBy("month").parquet(f"{root}/quotes"))
+    path = f"{root}/quotes"
+    if not table_exists(spark, path):
+        append_load(qt.build_quote_store(read_table(spark, data_dir, "quote_fetches")), path, "initial")
+    landed = rs.fetched_bars(responses, F.col("requested_at").alias("fetched_at"), F.col("request_id").alias("fetch_id"))
+    incremental_load(spark, path, landed.join(listed.select("code"), "code", "left_semi"),
+                     read_table(spark, data_dir, "holidays"), run_date)
 
     snap.seed_snapshots(read_table(spark, data_dir, "screen_history"), root)
     store_screen_snapshot(spark, statements, listed, root, run_date)
@@ -65,7 +63,7 @@ def run_daily(spark: SparkSession, data_dir: str, root: str, run_date: dt.date)
     changes = sn.snapshot_diff(history, runs)
     changes = _stage(spark, changes, f"{root}/changes/run_date={run_date.isoformat()}")
     changes = changes.withColumn("run_date", F.lit(run_date))
-    snap.write_outbox(sn.change_digest(changes), root)
+    snap.write_day_outbox(sn.change_digest(changes), root, run_date)
     return changes.select("run_date", "previous_date", "change", "code", "company_name", "sector", "tier")
 
 

@@ -4,9 +4,8 @@
   partitions, broadcasts a join side only when its measured size is under
   ``spark.sql.autoBroadcastJoinThreshold`` (otherwise a sort-merge join runs),
   and splits skewed partitions of sort-merge joins.
-* Shuffle partitions target ``advisory_bytes`` each, so a partition fits in
-  executor memory whatever the input size; the initial partition count only
-  needs to be large enough for the biggest shuffle.
+* Shuffle partitions are merged up to the advisory size; set
+  ``spark.sql.shuffle.partitions`` to a small multiple of the cluster's cores.
 * Timestamps are UTC: fetch instants are compared with UTC cut-offs.
 """
 
@@ -23,18 +22,10 @@ DEFAULTS = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, advisory_bytes: int = 128 * 1024 * 1024,
-                           minimum: int = 8) -> int:
-    """Initial shuffle partition count so each partition starts near ``advisory_bytes``."""
-    return max(minimum, -(-input_bytes // advisory_bytes))
-
-
-def configure(spark: SparkSession, input_bytes: int = None) -> SparkSession:
-    """Apply the defaults (and a shuffle partition count sized for ``input_bytes``)."""
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the defaults to a session that runs already."""
     for key, value in DEFAULTS.items():
         spark.conf.set(key, value)
-    if input_bytes:
-        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
     return spark
 
 

@@ -1,5 +1,6 @@
 """Parquet tables written by jobs: staged outputs and the quote store layout."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,17 @@ def stage(spark: SparkSession, df: DataFrame, path: str, **kw) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``."""
+    try:
+        spark.read.schema("any string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def with_month(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("month", F.date_format("trade_date", "yyyy-MM"))
 

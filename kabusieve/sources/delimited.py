@@ -18,15 +18,24 @@ TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "multiLine": "false"}
 
 
-def read_text_table(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
-    """All columns of ``schema`` as text; a missing path gives zero rows."""
-    text = all_text(schema)
+def read_text_table(spark: SparkSession, path: str, schema: T.StructType, missing_ok: bool = False,
+                    **options) -> DataFrame:
+    """The columns of ``schema`` as text, found by their names in the header.
+
+    Files may have further columns and another order, which is the same in all
+    files of a folder.  A column that the header lacks is an error.  So is a
+    missing path, unless ``missing_ok``: then there are no rows.
+    """
     try:
-        return spark.read.options(**{**TEXT_OPTIONS, **options}).schema(text).csv(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], text)
+        table = spark.read.options(**{**TEXT_OPTIONS, "enforceSchema": "false", **options}).csv(path)
+    except AnalysisException as error:
+        if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], all_text(schema))
         raise
+    absent = [c for c in schema.fieldNames() if c not in table.columns]
+    if absent:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
+    return table.select(*schema.fieldNames())
 
 
 def convert(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -66,7 +75,7 @@ def scan_tolerant(spark: SparkSession, path: str, tokens=NULL_TOKENS) -> DataFra
     code and trade_date stay text; the ten price and volume columns are
     doubles.  A missing file gives zero rows with these columns.
     """
-    raw = read_text_table(spark, path, QUOTE_TEXT)
+    raw = read_text_table(spark, path, QUOTE_TEXT, missing_ok=True)
     return _quote_text(raw, lambda c: c, tokens)
 
 

@@ -3,21 +3,23 @@
 Older tools wrote reports as Shift_JIS, some as UTF-8 with a byte-order
 mark.  Each file is decoded with the first encoding that reads it without
 error, in the order UTF-8, UTF-8 with BOM, Shift_JIS, CP932, Latin-1 (which
-always succeeds); a leading byte-order mark is dropped.  Files are decoded
-in Arrow batches by a pandas UDF, one file per row, and the decoded lines
-are parsed by Spark's own CSV parser (``from_csv``).  The report date comes
+always succeeds); a leading byte-order mark is dropped.  The report date comes
 from the file's folder name.
 """
 
-import pandas as pd
+import csv
+import io
+import itertools
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Encodings tried for a report file, in order.
 ENCODINGS = ["utf-8", "utf-8-sig", "shift_jis", "cp932", "latin-1"]
 
 REPORT_FIELDS = ["code", "company_name", "sector", "tier"]
+ROWS_AT_ONCE = 10_000
 
 
 def _decode(blob: bytes) -> str:
@@ -31,18 +33,14 @@ def _decode(blob: bytes) -> str:
     return blob.decode("latin-1")
 
 
-@F.pandas_udf(T.StringType())
-def decode_text(content: pd.Series) -> pd.Series:
-    return content.map(_decode)
-
-
-# Widest report a file may hold; extra fields beyond it are ignored.
-MAX_FIELDS = 64
-_WIDE = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-
-
-def _as_array(parsed: str):
-    return F.array(*[F.col(f"{parsed}.c{i}") for i in range(MAX_FIELDS)])
+def _rows(text: str, columns: list):
+    """Values of ``columns`` in each line of a report, found by its header; absent and empty ones are None."""
+    lines = csv.reader(io.StringIO(text, newline=""), escapechar="\\")
+    header = next(lines, [])
+    places = [header.index(c) if c in header else None for c in columns]
+    for line in lines:
+        if line:
+            yield [line[p] or None if p is not None and p < len(line) else None for p in places]
 
 
 def scan_any_encoding(spark: SparkSession, root: str, file_glob: str = "*.csv",
@@ -52,23 +50,23 @@ def scan_any_encoding(spark: SparkSession, root: str, file_glob: str = "*.csv",
     Files sit in one folder per report date:
     ``<root>/<YYYY-MM-DD or run_date=YYYY-MM-DD>/<file>``.  Columns are found
     by the names in each file's header, so files may order them differently
-    or carry more columns; a column a file lacks reads as null.  Each file is
-    decoded once and each line parsed once; the parsed header travels with
-    the file's lines, so no join is needed.
+    or carry any number of others; a column a file lacks reads as null.  Quoted
+    values may hold line breaks.  A file is one task's work, and its rows leave
+    in batches.
     """
+    columns = list(columns)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
-             .option("recursiveFileLookup", "true").load(root).select("path", "content"))
+             .option("recursiveFileLookup", "true").load(root))
     folder = F.regexp_extract("path", r"/(?:run_date=)?([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1)
-    text = files.select(F.try_to_date(folder).alias("run_date"), decode_text("content").alias("text"))
-    lines = text.select("run_date", F.split("text", r"\r?\n").alias("lines"))
-    exploded = lines.select("run_date", F.from_csv(F.element_at("lines", 1), _WIDE).alias("_h"),
-                            F.posexplode("lines").alias("pos", "line"))
-    parsed = (exploded.where((F.col("pos") > 0) & (F.col("line") != ""))
-              .select("run_date", "_h", F.from_csv("line", _WIDE).alias("_r")))
-    arrays = parsed.select("run_date", _as_array("_h").alias("header"), _as_array("_r").alias("f"))
-
-    def pick(name):
-        pos = F.array_position("header", name)
-        return F.when(pos > 0, F.element_at("f", pos.cast("int")))
 
-    return arrays.select("run_date", *[pick(c).alias(c) for c in columns])
+    def parse(batches):
+        kinds = pa.schema([("run_date", pa.date32())] + [(c, pa.string()) for c in columns])
+        for batch in batches:
+            for run_date, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows = _rows(_decode(content.as_py()) or "", columns)
+                while part := list(itertools.islice(rows, ROWS_AT_ONCE)):
+                    values = [[run_date] * len(part), *zip(*part)]
+                    yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(values, kinds)], schema=kinds)
+
+    return files.select(F.try_to_date(folder).alias("run_date"), "content").mapInArrow(
+        parse, ", ".join(["run_date date", *(f"`{c}` string" for c in columns)]))

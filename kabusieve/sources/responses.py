@@ -18,8 +18,6 @@ QUOTES_ENDPOINT = "/prices/daily_quotes"
 # Endpoint -> key of the record array in its body.
 RECORD_KEYS = {LISTED_ENDPOINT: "info", STATEMENTS_ENDPOINT: "statements", QUOTES_ENDPOINT: "daily_quotes"}
 
-CORRUPT = "_corrupt_record"
-
 INFO_FIELDS = ["Date", "Code", "CompanyName", "CompanyNameEnglish", "Sector17Code",
                "Sector17CodeName", "MarketCode", "MarketCodeName"]
 
@@ -35,14 +33,14 @@ QUOTE_NUMBER_FIELDS = ["Open", "High", "Low", "Close", "Volume", "TurnoverValue"
                        "AdjustmentVolume"]
 
 
-def _body_schema(key: str, fields: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(key, T.ArrayType(fields)), T.StructField(CORRUPT, T.StringType())])
+def _body_schema(key: str, fields: T.StructType) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(key, T.ArrayType(fields))]))
 
 
 INFO_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in INFO_FIELDS])
 STATEMENT_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in STATEMENT_FIELDS])
 QUOTE_RECORD = T.StructType([T.StructField("Date", T.StringType()), T.StructField("Code", T.StringType())]
-                            + [T.StructField(f, T.DoubleType()) for f in QUOTE_NUMBER_FIELDS])
+                            + [T.StructField(f, T.StringType()) for f in QUOTE_NUMBER_FIELDS])
 
 BODY_SCHEMAS = {
     LISTED_ENDPOINT: _body_schema("info", INFO_RECORD),
@@ -50,17 +48,19 @@ BODY_SCHEMAS = {
     QUOTES_ENDPOINT: _body_schema("daily_quotes", QUOTE_RECORD),
 }
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
 def _parse(endpoint: str) -> Column:
-    """The body parsed with the endpoint's declared schema (one parse per row)."""
-    return F.from_json(F.col("body"), BODY_SCHEMAS[endpoint], _PARSE_OPTIONS)
+    """The body parsed with the endpoint's declared schema (one parse per row).
+
+    It is read as the only element of an array, so that anything before or
+    after the object makes it unreadable.  Fields are text, so a value of the
+    wrong type doesn't cost the other records.
+    """
+    return F.from_json(F.concat(F.lit("["), "body", F.lit("]")), BODY_SCHEMAS[endpoint])
 
 
 def _records(parsed: str, endpoint: str) -> Column:
     """The record array of a parsed body, null unless the body is well formed."""
-    return F.when(F.col(f"{parsed}.{CORRUPT}").isNull(), F.col(f"{parsed}.{RECORD_KEYS[endpoint]}"))
+    return F.when(F.size(parsed) == 1, F.col(parsed)[0][RECORD_KEYS[endpoint]])
 
 
 def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
@@ -85,12 +85,13 @@ def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
 
 def usable_records(responses: DataFrame, endpoint: str) -> DataFrame:
     """One row per record of the usable responses of one endpoint (columns: request_id, query, r)."""
+    stamps = [c for c in ("requested_at",) if c in responses.columns]
     picked = responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200)
                              & F.col("body").isNotNull())
-    parsed = picked.select("request_id", "query", _parse(endpoint).alias("_p"))
+    parsed = picked.select("request_id", "query", *stamps, _parse(endpoint).alias("_p"))
     # A malformed body explodes to nothing; referencing the records once keeps
     # the parse from being repeated for a separate null filter.
-    return parsed.select("request_id", "query",
+    return parsed.select("request_id", "query", *stamps,
                          F.explode(F.coalesce(_records("_p", endpoint), F.array())).alias("r"))
 
 
@@ -158,13 +159,16 @@ def collect_statements(responses: DataFrame, listed: DataFrame) -> DataFrame:
         *[name for name, _ in STATEMENT_COLUMNS])
 
 
-def fetched_bars(responses: DataFrame) -> DataFrame:
-    """Bar rows (quote store columns) of every usable quote response, repeats kept."""
+def fetched_bars(responses: DataFrame, *request_columns) -> DataFrame:
+    """Bar rows (quote store columns) of every usable quote response, repeats kept.
+
+    ``request_columns`` tell which request each came from.
+    """
     recs = usable_records(responses, QUOTES_ENDPOINT)
     names = ["open", "high", "low", "close", "volume", "turnover_value", "adjustment_factor",
              "adj_open", "adj_high", "adj_low", "adj_close", "adj_volume"]
-    return recs.select(F.col("r.Code").alias("code"), _date(F.col("r.Date")).alias("trade_date"),
-                       *[F.col(f"r.{f}").alias(n) for f, n in zip(QUOTE_NUMBER_FIELDS, names)])
+    return recs.select(*request_columns, F.col("r.Code").alias("code"), _date(F.col("r.Date")).alias("trade_date"),
+                       *[F.col(f"r.{f}").try_cast("double").alias(n) for f, n in zip(QUOTE_NUMBER_FIELDS, names)])
 
 
 def collect_quotes(responses: DataFrame, listed: DataFrame) -> DataFrame:

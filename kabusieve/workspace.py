@@ -2,22 +2,26 @@
 
 Jobs that write stores, snapshots, outboxes or streaming checkpoints place
 them under the cluster's shared checkpoint folder (``spark.checkpoint.dir``),
-never on a machine-local temporary folder.  A session without one falls back
-to its SQL warehouse folder, the other location a cluster configures as
-shared storage.  Each run takes a fresh subfolder.
+never on a machine-local temporary folder.  Only a session that runs on a single
+machine gets one if none is set.  Each run takes a fresh subfolder.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 
 def shared_root(spark: SparkSession) -> str:
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        root = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
-        if root:
-            return root.rstrip("/") if key == "spark.checkpoint.dir" else f"{root.rstrip('/')}/_kabusieve_work"
-    raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR, None)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="kabusieve-")
+        spark.conf.set(CHECKPOINT_DIR, root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -6,9 +6,11 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 
 from kabusieve.operators.types import narrow_integers
-from kabusieve.schemas import API_RESPONSES, STATEMENTS
+from kabusieve.schemas import API_RESPONSES, LISTED, STATEMENTS
 from kabusieve.sinks import files, snapshots
 from kabusieve.sources import delimited, encodings, responses
 from kabusieve.streaming import quotes as qs
@@ -206,10 +208,88 @@ def test_quote_store_layout_and_pruning(spark):
         ("A", "2025-02-03"), ("B", "2025-02-03")]
 
 
-def test_session_defaults(spark):
-    from kabusieve.session import shuffle_partitions_for
-    assert shuffle_partitions_for(0) == 8
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 819200
+def test_stored_quotes_are_in_order_in_every_file(spark):
+    from kabusieve.operators.quotes import build_quote_store, quote_order
+    from kabusieve.sinks import tables
+    days = [dt.date(2025, 1, 28) + dt.timedelta(n) for n in range(8)]
+    codes = [f"{n * 7919 % 100000:05d}" for n in range(40)]
+    store = build_quote_store(fetches(spark, [fetch(1, "2025-03-01T00:00:00", c, str(d)) for c in codes for d in days]))
+    path = os.path.join(scratch(), "store")
+    tables.write_quote_store(store, path)
+    files = [os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    for file in files:
+        rows = [(r.trade_date, r.code) for r in spark.read.parquet(file).collect()]
+        assert rows == sorted(rows)
+    placed = quote_order(store).orderBy("pos").collect()
+    assert [(r.trade_date, r.code) for r in placed] == sorted((d, c) for c in codes for d in days)
+    assert [r.pos for r in placed] == list(range(1, 321))
+
+
+def test_text_columns_are_found_by_name(spark):
+    folder = scratch()
+    names = [f.name for f in LISTED]
+    with open(os.path.join(folder, "listed.csv"), "w", encoding="utf-8") as f:
+        # A made-up company with its columns in reverse order.
+        f.write(",".join(["extra", *names[::-1]]) + "\nx," + ",".join(
+            "2025-01-06" if n == "info_date" else f"<{n}>" for n in names[::-1]) + "\n")
+    row = delimited.scan_listed(spark, os.path.join(folder, "listed.csv")).first()
+    assert row.code == "<code>" and row.company_name == "<company_name>" and row.info_date == dt.date(2025, 1, 6)
+    with open(os.path.join(folder, "short.csv"), "w", encoding="utf-8") as f:
+        f.write("code\n0130\n")
+    with pytest.raises(ValueError):
+        delimited.scan_listed(spark, os.path.join(folder, "short.csv"))
+    with pytest.raises(AnalysisException):
+        delimited.scan_statements(spark, os.path.join(folder, "absent.csv"))
+
+
+def test_wide_reports_with_line_breaks(spark):
+    root = scratch()
+    os.makedirs(os.path.join(root, "2025-12-01"))
+    extra = [f"x{n}" for n in range(100)]
+    with open(os.path.join(root, "2025-12-01", "report.csv"), "wb") as f:
+        # A made-up report whose wanted columns come last.
+        f.write((",".join([*extra, "code", "company_name", "sector", "tier"]) + "\r\n"
+                 + ",".join(["1"] * 100 + ["0130", '"Alpha\nHoldings"', "", "all"]) + "\r\n\r\n").encode("utf-8-sig"))
+    got = encodings.scan_any_encoding(spark, root).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2025, 12, 1), "0130", "Alpha\nHoldings", None, "all")]
+
+
+def test_landed_responses_are_judged_by_record(spark):
+    # Made-up bodies: a number sent as text, text after the object, a second object, a cut-off body, no array.
+    bodies = ['{"daily_quotes": [{"Code": "1", "Date": "2025-01-06", "Open": "12.5", "Close": "n/a"}, {"Code": "2", "Open": 3}]}',
+              '{"daily_quotes": []} trailing', '{"daily_quotes": []}}', '{"daily_quotes": []},{"daily_quotes": []}',
+              '{"daily_quotes": [{"Code": "1"}', '{"daily_quotes": 5}']
+    rows = [(n, responses.QUOTES_ENDPOINT, "code=1", 200, body) for n, body in enumerate(bodies)]
+    landed = spark.createDataFrame(rows, "request_id long, endpoint string, query string, status int, body string")
+    assert sorted(r.request_id for r in responses.quarantine_bad_responses(landed).collect()) == [1, 2, 3, 4, 5]
+    bars = responses.fetched_bars(landed).orderBy("code").collect()
+    assert [(r.code, r.open, r.close) for r in bars] == [("1", 12.5, None), ("2", 3.0, None)]
+
+
+def test_reruns_leave_nothing_old(spark):
+    from kabusieve.operators.quotes import build_quote_store
+    from kabusieve.schemas import SCREEN_HISTORY
+    from kabusieve.sinks import tables
+    root, day = scratch(), dt.date(2025, 12, 2)
+    report = spark.createDataFrame([("A", "all")], "code string, tier string")
+    snapshots.write_report(report, os.path.join(root, "report"))
+    snapshots.write_report(report.limit(0), os.path.join(root, "report"))
+    assert spark.read.parquet(os.path.join(root, "report")).count() == 0
+    digest = spark.createDataFrame([(day, day, 1, 0, "text")],
+                                   "run_date date, previous_date date, added long, removed long, message string")
+    snapshots.write_day_outbox(digest, root, day)
+    assert snapshots.read_outbox(spark, root).count() == 1
+    snapshots.write_day_outbox(digest.limit(0), root, day)
+    assert snapshots.read_outbox(spark, root).count() == 0
+    bars = lambda *days: build_quote_store(fetches(spark, [fetch(1, "2025-03-01T00:00:00", "A", d) for d in days]))
+    tables.append_load(bars("2025-01-30", "2025-02-03"), os.path.join(root, "quotes"), "x")
+    tables.append_load(bars("2025-02-04"), os.path.join(root, "quotes"), "x")
+    assert [r.trade_date for r in spark.read.parquet(os.path.join(root, "quotes")).collect()] == [dt.date(2025, 2, 4)]
+    old = spark.createDataFrame([(day, "A", "Old", None, None), (day - dt.timedelta(1), "A", "Old", None, None)], SCREEN_HISTORY)
+    snapshots.write_snapshot(old.where("false"), root, day)
+    snapshots.seed_snapshots(old, root)
+    snapshots.seed_snapshots(old, root)
+    assert [r.run_date for r in snapshots.read_snapshots(spark, root).collect()] == [day - dt.timedelta(1)]
 
 
 def test_report_columns_found_by_header(spark):

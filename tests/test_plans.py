@@ -2,8 +2,10 @@
 
 import re
 
+from kabusieve.operators import screens, series
 from kabusieve.plans import fundamentals as f
 from kabusieve.plans import market as m
+from kabusieve.tables import read_table
 
 
 def _plan(df) -> str:
@@ -14,7 +16,7 @@ def _plan(df) -> str:
 
 def test_growth_screen_combines_filings_in_one_shuffle(spark, sf001):
     """One combining shuffle per (code, period end) feeds both report sets; then resolved rows move by code."""
-    df = f.growth_screen(spark, sf001)
+    df = screens.growth_screen(series.MetricSeries(read_table(spark, sf001, "statements")))
     df.collect()
     plan = _plan(df)
     assert len(re.findall(r"\+- Exchange hashpartitioning\(code#\d+, period_end", plan)) == 1, plan
@@ -35,11 +37,19 @@ def test_quote_store_pushes_no_python_and_prunes(spark, sf001):
     df = m.technical_indicators(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    # Only the columns the indicators need are read from the fetches.
-    read = re.search(r"ReadSchema: struct<([^>]*)>", df._jdf.queryExecution().executedPlan().toString()) or \
-        re.search(r"ReadSchema: struct<([^>]*)>", str(df._jdf.queryExecution().sparkPlan().toString()))
-    if read:
-        assert "turnover_value" not in read.group(1)
+
+
+def _columns_read(df):
+    """Names of the columns that each file scan of the plan really reads."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [set(leaves.apply(n).requiredSchema().fieldNames()) for n in range(leaves.size())]
+
+
+def test_scans_read_only_what_is_needed(spark, sf001):
+    keys = {"code", "trade_date", "fetched_at", "fetch_id"}
+    assert _columns_read(m.technical_indicators(spark, sf001)) == [keys | {"adj_close"}]
+    filing_keys = {"disclosure_no", "code", "doc_type", "period_end"}
+    assert all(read <= filing_keys | {"eps", "period_type"} for read in _columns_read(f.screen_eps_annual(spark, sf001)))
 
 
 def test_windows_are_partitioned(spark, sf001):
