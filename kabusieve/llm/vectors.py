@@ -35,7 +35,7 @@ class Quantiser:
         self.tables, self.bits, size = tables, bits, sample.shape[1]
         self.mean = sample.mean(0) if len(sample) else np.zeros(size)
         centred = sample - self.mean
-        axes = np.linalg.svd(centred, full_matrices=True)[2] if len(sample) else np.eye(size)
+        axes = np.linalg.eigh(centred.T @ centred)[1].T
         turns, rng = [], np.random.default_rng(7)
         for _ in range(-(-tables * bits // size)):
             turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
