@@ -39,6 +39,25 @@ def build_quote_store(fetches: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
     return _latest_by(ordered, ["code", "trade_date"], ["_at", "_id"], list(columns))
 
 
+def first_stored_bars(fetches: DataFrame) -> DataFrame:
+    """The bar of each code and day as a store that never revises keeps it: from the earliest fetch."""
+    columns = ["fetch_id", "close", "adj_close", "adjustment_factor"]
+    first = fetches.groupBy("code", "trade_date").agg(F.min(F.struct("fetched_at", *columns)).alias("_r"))
+    return first.select("code", "trade_date", *[F.col(f"_r.{c}") for c in columns])
+
+
+def split_mismatches(bars: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Bars whose ``adj_close`` isn't the close times the adjustment factors of the code's later days.
+
+    Bars without a close or adjusted close are not judged.
+    """
+    later = Window.partitionBy("code").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    factor = F.coalesce(F.product("adjustment_factor").over(later), F.lit(1.0))
+    checked = bars.withColumn("cumulative_factor", factor).withColumn(
+        "expected_adj_close", F.col("close") * F.col("cumulative_factor"))
+    return checked.where(F.abs(F.col("adj_close") - F.col("expected_adj_close")) > tolerance).drop("adjustment_factor")
+
+
 def split_fetches(fetches: DataFrame, cutoff=DEFAULT_CUTOFF):
     """(stored, incoming): fetches before ``cutoff`` and at or after it."""
     at = F.lit(cutoff)

@@ -9,6 +9,7 @@ from kabusieve.operators import filings as fl
 from kabusieve.operators import report as rp
 from kabusieve.operators import screens as sc
 from kabusieve.operators import series as se
+from kabusieve.operators.quotes import union_bars
 from kabusieve.operators.snapshots import latest_report_codes
 from kabusieve.schemas import STATEMENT_NUMERIC_COLUMNS
 from kabusieve.sinks import snapshots
@@ -117,6 +118,22 @@ def growth_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen
 
 
+def growth_screen_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All periods of the five metric series of the companies that the growth screen selects."""
+    metrics = _metrics(spark, data_dir)
+    previous = {"eps_annual": "eps_prev", "eps_quarter": "eps_prev", "sales_annual": "sales_prev",
+                "sales_quarter": "sales_prev", "roe": None}
+    parts = []
+    for name, before in previous.items():
+        value, growth, difference = (F.col(c) if c else F.lit(None) for c in se.SERIES_COLUMNS[name])
+        shown = {"value": value, "previous": F.col(before) if before else F.lit(None), "growth": growth,
+                 "difference": difference}
+        parts.append(metrics.get(name).select(F.lit(name).alias("series"), "code", "period_end",
+                                              *[c.cast("double").alias(n) for n, c in shown.items()]))
+    return union_bars(parts).join(sc.growth_screen(metrics), "code").select(
+        "series", "code", "tier", "period_end", "value", "previous", "growth", "difference")
+
+
 def screen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _statements(spark, data_dir)
     return sc.screen_flags(se.MetricSeries(st), st)

@@ -165,3 +165,8 @@ def latest_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 25-day price change per sector and trading day over listed companies."""
     return ind.sector_momentum(ind.price_changes(_store(spark, data_dir, ["adj_close"])), read_table(spark, data_dir, "listed"))
+
+
+def split_adjustment_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars stored from their first fetch whose adjusted close misses later splits."""
+    return qt.split_mismatches(qt.first_stored_bars(_fetches(spark, data_dir)))

@@ -136,3 +136,14 @@ def test_incremental_rows_empty_when_fresh(spark):
     assert qt.incremental_rows(qt.build_quote_store(stored), qt.build_quote_store(incoming), lbd).count() == 0
     stale = F.lit(dt.date(2026, 1, 5))
     assert qt.incremental_rows(qt.build_quote_store(stored), qt.build_quote_store(incoming), stale).count() == 1
+
+
+def test_bars_that_miss_a_later_split(spark):
+    from kabusieve.operators.quotes import first_stored_bars, split_mismatches
+    old = [fetch(1, "2025-01-07T00:00:00", "A", "2025-01-06", close=100.0), fetch(1, "2025-01-07T00:00:00", "B", "2025-01-06")]
+    new = [fetch(2, "2025-01-09T00:00:00", "A", "2025-01-06", close=100.0, adj_close=50.0),
+           fetch(2, "2025-01-09T00:00:00", "A", "2025-01-07", close=90.0, adj_close=45.0),
+           fetch(2, "2025-01-09T00:00:00", "A", "2025-01-08", close=45.0, adjustment_factor=0.5)]
+    rows = split_mismatches(first_stored_bars(fetches(spark, old + new + old))).collect()
+    assert [(r.code, r.trade_date.day, r.fetch_id, r.cumulative_factor, r.expected_adj_close) for r in rows] == [
+        ("A", 6, 1, 0.5, 50.0)]
