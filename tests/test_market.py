@@ -133,9 +133,9 @@ def test_incremental_rows_empty_when_fresh(spark):
             fetch(2, "2025-12-02T00:00:00", "A", "2025-12-31")]
     stored, incoming = qt.split_fetches(fetches(spark, rows))
     lbd = cal.latest_business_day(spark, holidays(spark, []), "2025-12-30")
-    assert qt.incremental_rows(qt.build_quote_store(stored), qt.build_quote_store(incoming), lbd).count() == 0
+    assert qt.incremental_rows(qt.build_quote_store(stored), incoming, lbd).count() == 0
     stale = F.lit(dt.date(2026, 1, 5))
-    assert qt.incremental_rows(qt.build_quote_store(stored), qt.build_quote_store(incoming), stale).count() == 1
+    assert qt.incremental_rows(qt.build_quote_store(stored), incoming, stale).count() == 1
 
 
 def test_bars_that_miss_a_later_split(spark):
