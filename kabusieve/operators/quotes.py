@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabusieve.functions.calendar import is_weekday
+from kabusieve.functions.numeric import ratio
 from kabusieve.schemas import BAR_COLUMNS
 
 # Fetches before this instant form the stored side of a split, the rest are incoming.
@@ -39,11 +40,31 @@ def build_quote_store(fetches: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
     return _latest_by(ordered, ["code", "trade_date"], ["_at", "_id"], list(columns))
 
 
-def first_stored_bars(fetches: DataFrame) -> DataFrame:
-    """The bar of each code and day as a store that never revises keeps it: from the earliest fetch."""
-    columns = ["fetch_id", "close", "adj_close", "adjustment_factor"]
-    first = fetches.groupBy("code", "trade_date").agg(F.min(F.struct("fetched_at", *columns)).alias("_r"))
-    return first.select("code", "trade_date", *[F.col(f"_r.{c}") for c in columns])
+def first_stored_bars(fetches: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
+    """The bar of each code and day as a store that never revises keeps it.
+
+    It comes from the earliest fetch, then the smallest fetch_id, which is kept.
+    """
+    fields = ["fetch_id", *columns]
+    first = fetches.groupBy("code", "trade_date").agg(F.min(F.struct("fetched_at", *fields)).alias("_r"))
+    return first.select("code", "trade_date", *[F.col(f"_r.{c}") for c in fields])
+
+
+def later_splits() -> Column:
+    """Product of the adjustment factors of the code's later bars, 1 for the last one."""
+    later = Window.partitionBy("code").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.product("adjustment_factor").over(later), F.lit(1.0))
+
+
+def repair_splits(bars: DataFrame) -> DataFrame:
+    """Bars with their adjusted columns computed anew from the raw ones and the splits that followed.
+
+    Everything is derived from raw columns, so repairing again changes nothing.
+    """
+    factored = bars.withColumn("_factor", later_splits())
+    prices = {f"adj_{c}": F.col(c) * F.col("_factor") for c in ("open", "high", "low", "close")}
+    return factored.withColumns({**prices, "adj_volume": ratio("volume", "_factor")}).select(
+        "code", "trade_date", *BAR_COLUMNS)
 
 
 def split_mismatches(bars: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -51,9 +72,7 @@ def split_mismatches(bars: DataFrame, tolerance: float = 0.001) -> DataFrame:
 
     Bars without a close or adjusted close are not judged.
     """
-    later = Window.partitionBy("code").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
-    factor = F.coalesce(F.product("adjustment_factor").over(later), F.lit(1.0))
-    checked = bars.withColumn("cumulative_factor", factor).withColumn(
+    checked = bars.withColumn("cumulative_factor", later_splits()).withColumn(
         "expected_adj_close", F.col("close") * F.col("cumulative_factor"))
     return checked.where(F.abs(F.col("adj_close") - F.col("expected_adj_close")) > tolerance).drop("adjustment_factor")
 

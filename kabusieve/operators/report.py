@@ -94,9 +94,14 @@ def consolidated_report(metrics: MetricSeries, screen: DataFrame, listed: DataFr
     return selected.join(stats, "code", "left").select(*REPORT_COLUMNS)
 
 
+def report_of(screened: DataFrame, listed: DataFrame) -> DataFrame:
+    """The report of the listed companies among ``screened`` ones, which carry their statistics."""
+    return screened.join(_company(listed), "code").select(*REPORT_COLUMNS)
+
+
 def screen_report(metrics: MetricSeries, listed: DataFrame) -> DataFrame:
     """The growth screen's report in one pass: statistics, screen flags and company join."""
-    return sc.screened(metrics).join(_company(listed), "code").select(*REPORT_COLUMNS)
+    return report_of(sc.screened(metrics), listed)
 
 
 def report_order(report: DataFrame) -> DataFrame:

@@ -205,6 +205,18 @@ def growth_screen(metrics: MetricSeries, rules: ScreenRules = DEFAULT_RULES) ->
     return screened(metrics, rules).select("code", "tier")
 
 
+def screen_at(filings: DataFrame, days: DataFrame) -> DataFrame:
+    """code, as_of, tier: the growth screen of each company on its own days, from filings disclosed by then.
+
+    ``days`` holds code and as_of.  The screen only groups, partitions and joins
+    by ``code``, so a struct of (as_of, code) keys every replay separately
+    through the same plan.
+    """
+    known = filings.join(days, "code").where(F.col("disclosed_date") <= F.col("as_of"))
+    keyed = known.withColumn("code", F.struct("as_of", "code")).drop("as_of")
+    return growth_screen(MetricSeries(keyed)).select("code.code", "code.as_of", "tier")
+
+
 def screen_flags(metrics: MetricSeries, universe: DataFrame,
                  rules: ScreenRules = DEFAULT_RULES) -> DataFrame:
     """Per code of ``universe``: which of the four screens it passes, and all four."""

@@ -10,7 +10,7 @@ from kabusieve.operators import report as rp
 from kabusieve.operators import screens as sc
 from kabusieve.operators import series as se
 from kabusieve.operators.types import narrow_integers as narrow
-from kabusieve.plans.fundamentals import consolidated_report_of
+from kabusieve.plans.fundamentals import screen_once
 from kabusieve.sinks import files, snapshots
 from kabusieve.tables import read_table
 from kabusieve.workspace import run_folder
@@ -47,12 +47,12 @@ def export_selected_series(statements: DataFrame, listed: DataFrame, folder: str
 
     When nothing passes the screen every file still carries its header.
     """
-    metrics = se.MetricSeries(statements)
-    screen = sc.growth_screen(metrics)
-    for name, df in sc.selected_series(metrics, screen).items():
+    spark = statements.sparkSession
+    screened, series = screen_once(spark, statements, run_folder(spark, "selected_series"))
+    for name, df in series.items():
         files.write_csv(df, f"{folder}/{name}")
-    files.write_csv(rp.consolidated_report(metrics, screen, listed), f"{folder}/report")
-    return files.read_csv(statements.sparkSession, f"{folder}/eps_annual", EPS_ANNUAL_SCHEMA)
+    files.write_csv(rp.report_of(screened, listed), f"{folder}/report")
+    return files.read_csv(spark, f"{folder}/eps_annual", EPS_ANNUAL_SCHEMA)
 
 
 def shift_jis_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +60,11 @@ def shift_jis_export(spark: SparkSession, data_dir: str) -> DataFrame:
     statements = read_table(spark, data_dir, "statements")
     listed = read_table(spark, data_dir, "listed")
     folder = run_folder(spark, "shift_jis_export")
-    metrics = se.MetricSeries(statements)
-    screen = sc.growth_screen(metrics)
-    report = rp.report_order(rp.consolidated_report(metrics, screen, listed))
-    files.write_shift_jis(spark, report, f"{folder}/report")
-    for name, df in sc.selected_series(metrics, screen).items():
+    screened, series = screen_once(spark, statements, f"{folder}/screen")
+    files.write_shift_jis(spark, rp.report_order(rp.report_of(screened, listed)), f"{folder}/report")
+    for name, df in series.items():
         files.write_shift_jis(spark, df, f"{folder}/{name}")
-    files.write_shift_jis(spark, listed.join(screen, "code", "left_semi"), f"{folder}/companies")
+    files.write_shift_jis(spark, sc.restrict_to(listed, screened), f"{folder}/companies")
     back = files.read_shift_jis_to_parquet(spark, f"{folder}/report", rp.REPORT_COLUMNS,
                                            f"{folder}/report_read_back")
     return back.select("code", "company_name", "sector", "tier")
@@ -75,11 +73,10 @@ def shift_jis_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_screen_snapshot(spark: SparkSession, statements: DataFrame, listed: DataFrame,
                           root: str, run_date: dt.date) -> DataFrame:
     """Screen, then store the dated snapshot, report and series; return the stored snapshot."""
-    metrics = se.MetricSeries(statements)
-    screen = sc.growth_screen(metrics)
-    report = rp.consolidated_report(metrics, screen, listed)
+    screened, series = screen_once(spark, statements, run_folder(spark, "daily_screen"))
+    report = rp.report_of(screened, listed)
     snapshots.write_snapshot(snapshots.snapshot_rows(report, run_date), root, run_date)
-    snapshots.write_run_outputs(root, run_date, report, sc.selected_series(metrics, screen))
+    snapshots.write_run_outputs(root, run_date, report, series)
     return snapshots.read_snapshots(spark, root).where(F.col("run_date") == F.lit(run_date))
 
 

@@ -110,12 +110,23 @@ def screen_roe(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.screen_roe(_metrics(spark, data_dir, "profit", "equity"))
 
 
+def screen_once(spark: SparkSession, statements: DataFrame, folder: str) -> tuple[DataFrame, dict]:
+    """The selected companies with their statistics, and their five metric series.
+
+    The screen runs once; what is derived from it reads the written selection
+    and the selected companies' filings under ``folder``.
+    """
+    screened = stage(spark, sc.screened(se.MetricSeries(statements)), f"{folder}/screened")
+    filings = stage(spark, sc.restrict_to(statements, screened), f"{folder}/filings")
+    return screened, sc.selected_series(se.MetricSeries(filings), screened)
+
+
 def growth_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected companies; their five metric series are written under a run folder."""
     folder = run_folder(spark, "growth_screen")
-    screen = stage(spark, sc.growth_screen(_metrics(spark, data_dir)), f"{folder}/screen")
-    snapshots.write_series(sc.selected_series(_metrics(spark, data_dir, dates=se.FILING_DATES), screen), f"{folder}/series")
-    return screen
+    screened, series = screen_once(spark, _statements(spark, data_dir), folder)
+    snapshots.write_series(series, f"{folder}/series")
+    return screened.select("code", "tier")
 
 
 def growth_screen_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +173,9 @@ def _report(spark, data_dir) -> DataFrame:
 
 def consolidated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report; it is also written in report order under a run folder when it has rows."""
-    report = _report(spark, data_dir)
-    snapshots.write_report(report, f"{run_folder(spark, 'consolidated_report')}/report")
+    folder = run_folder(spark, "consolidated_report")
+    report = stage(spark, _report(spark, data_dir), f"{folder}/selected")
+    snapshots.write_report(report, f"{folder}/report")
     return report
 
 
@@ -221,13 +233,7 @@ def screen_as_of(statements: DataFrame, first: dt.date, last: dt.date) -> DataFr
               .distinct())
     spans = starts.withColumn(
         "until", F.coalesce(F.date_sub(F.lead("as_of").over(Window.partitionBy("code").orderBy("as_of")), 1), day1))
-    replay = dated.join(spans, "code").where(F.col("disclosed_date") <= F.col("as_of"))
-    # The screen only groups, partitions and joins by ``code``, so a struct of
-    # (as_of, code) keys every replay separately through the same plan.
-    keyed = replay.withColumn("code", F.struct("as_of", "code")).drop("as_of", "until")
-    screened = sc.growth_screen(se.MetricSeries(keyed))
-    per_span = screened.select(F.col("code.as_of").alias("as_of"), F.col("code.code").alias("code"), "tier")
-    return (per_span.join(spans, ["code", "as_of"])
+    return (sc.screen_at(dated, spans.select("code", "as_of")).join(spans, ["code", "as_of"])
             .select(F.explode(F.sequence("as_of", "until")).alias("run_date"), "code", "tier"))
 
 

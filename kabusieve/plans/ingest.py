@@ -62,3 +62,8 @@ def refresh_statements_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     merged = rs.refresh_statements(read_table(spark, data_dir, "statements"), _responses(spark, data_dir))
     return stage(spark, merged, f"{run_folder(spark, 'statements_store')}/statements")
+
+
+def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed companies whose filings or quotes have to be requested again."""
+    return rs.collection_gaps(_responses(spark, data_dir), read_table(spark, data_dir, "listed"))

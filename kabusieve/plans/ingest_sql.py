@@ -94,3 +94,19 @@ SELECT DISTINCT ON (code) * FROM (
          i.MarketCodeName AS market_name, TRY_CAST(NULLIF(i.Date, '') AS DATE) AS info_date
   FROM recs WHERE listing_date = (SELECT d FROM newest))
 UNION ALL SELECT * FROM listed WHERE (SELECT d FROM newest) IS NULL"""
+
+COLLECTION_GAPS_SQL = f"""
+WITH requests AS (
+  SELECT endpoint, requested_at, string_split(query, '&') AS parts,
+         CASE WHEN endpoint = '/fins/statements' AND {_usable('statements')} THEN json_array_length(body, '$.statements')
+              WHEN endpoint = '/prices/daily_quotes' AND {_usable('daily_quotes')} THEN json_array_length(body, '$.daily_quotes')
+         END AS records
+  FROM api_responses),
+wanted AS (SELECT DISTINCT code, endpoint FROM listed, (VALUES ('/fins/statements'), ('/prices/daily_quotes')) e(endpoint)),
+found AS (
+  SELECT w.code, w.endpoint, count(r.endpoint) AS attempts, max(r.records) AS most, max(r.requested_at) AS last_requested_at
+  FROM wanted w LEFT JOIN requests r ON r.endpoint = w.endpoint AND list_contains(r.parts, 'code=' || w.code)
+  GROUP BY ALL)
+SELECT code, endpoint, CASE WHEN attempts = 0 THEN 'not_requested' WHEN most IS NULL THEN 'failed' ELSE 'empty' END AS reason,
+       attempts, last_requested_at
+FROM found WHERE most IS NULL OR most = 0"""

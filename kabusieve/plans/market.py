@@ -169,4 +169,18 @@ def sector_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjustment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars stored from their first fetch whose adjusted close misses later splits."""
-    return qt.split_mismatches(qt.first_stored_bars(_fetches(spark, data_dir)))
+    bars = qt.first_stored_bars(_fetches(spark, data_dir), ["close", "adj_close", "adjustment_factor"])
+    return qt.split_mismatches(bars)
+
+
+def repair_split_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a store that never revises its bars, then bring its adjusted columns onto one basis.
+
+    The repaired bars are written aside first, as a table can't be replaced while it is read.
+    """
+    folder = run_folder(spark, "split_repair")
+    path = f"{folder}/quotes"
+    tables.write_quote_store(qt.first_stored_bars(_fetches(spark, data_dir)).drop("fetch_id"), path)
+    repaired = tables.stage(spark, qt.repair_splits(tables.read_quote_store(spark, path)), f"{folder}/repaired")
+    tables.write_quote_store(repaired, path)
+    return tables.read_quote_store(spark, path)

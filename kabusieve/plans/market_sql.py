@@ -149,3 +149,14 @@ SECTOR_MOMENTUM_SQL = f"""
 SELECT l.sector17_name AS sector, p.trade_date, count(*) AS companies, avg(p.chg25) AS mean_change
 FROM ({PRICE_CHANGES_SQL}) p JOIN listed l USING (code)
 WHERE p.chg25 IS NOT NULL GROUP BY l.sector17_name, p.trade_date"""
+
+REPAIRED_QUOTES_SQL = """
+WITH stored AS (
+  SELECT * FROM (SELECT DISTINCT * FROM quote_fetches)
+  QUALIFY row_number() OVER (PARTITION BY code, trade_date ORDER BY fetched_at, fetch_id) = 1),
+factored AS (
+  SELECT *, coalesce((SELECT product(l.adjustment_factor) FROM stored l
+                      WHERE l.code = s.code AND l.trade_date > s.trade_date), 1) AS factor FROM stored s)
+SELECT code, trade_date, open, high, low, close, volume, turnover_value, adjustment_factor, open * factor AS adj_open,
+       high * factor AS adj_high, low * factor AS adj_low, close * factor AS adj_close, volume / nullif(factor, 0) AS adj_volume
+FROM factored"""

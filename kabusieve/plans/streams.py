@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kabusieve.streaming import quotes as qs
+from kabusieve.streaming import screens as sg
 from kabusieve.streaming import statements as ss
 from kabusieve.workspace import run_folder
 
@@ -23,3 +24,12 @@ def statements_stream_latest(spark: SparkSession, landing: str, files_per_batch:
     q = ss.start_latest_revisions(spark, landing, f"{folder}/latest", f"{folder}/checkpoint", files_per_batch)
     q.awaitTermination()
     return ss.read_latest(spark, f"{folder}/latest")
+
+
+def screen_change_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
+                         folder: str = None) -> DataFrame:
+    """Follow the growth screen over every landed filing file; return the companies' changes."""
+    folder = folder or run_folder(spark, "screen_changes")
+    q = sg.start_screen_changes(spark, landing, f"{folder}/store", f"{folder}/checkpoint", files_per_batch)
+    q.awaitTermination()
+    return sg.read_changes(spark, f"{folder}/store")

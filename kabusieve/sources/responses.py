@@ -83,6 +83,33 @@ def quarantine_bad_responses(responses: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def collection_gaps(responses: DataFrame, listed: DataFrame) -> DataFrame:
+    """Listed companies without any filing or quote response that holds records, and why.
+
+    ``reason`` is ``not_requested``, ``failed`` (no usable response) or ``empty``
+    (usable responses, all without records).  A request counts for the codes
+    that its query names.
+    """
+    endpoints = [STATEMENTS_ENDPOINT, QUOTES_ENDPOINT]
+    found = F.lit(None).cast("int")
+    for endpoint in endpoints:
+        found = F.when(F.col("endpoint") == endpoint, F.size(_records("_" + RECORD_KEYS[endpoint], endpoint))).otherwise(found)
+    named = F.filter(F.split("query", "&"), lambda part: part.startswith("code="))
+    parsed = responses.where(F.col("endpoint").isin(endpoints)).select(
+        "endpoint", "status", "requested_at", F.array_distinct(named).alias("_codes"),
+        *[F.when(F.col("endpoint") == e, _parse(e)).alias("_" + RECORD_KEYS[e]) for e in endpoints])
+    # Records found in a usable response; null for an unusable one.
+    records = F.when((F.col("status") == 200) & (found >= 0), found)
+    requests = parsed.select("endpoint", "requested_at", records.alias("_records"), F.explode("_codes").alias("_code")).groupBy(
+        F.substr("_code", F.lit(len("code=") + 1)).alias("code"), "endpoint").agg(
+        F.max("_records").alias("_most"), F.count(F.lit(1)).alias("attempts"), F.max("requested_at").alias("last_requested_at"))
+    wanted = listed.select("code").distinct().withColumn("endpoint", F.explode(F.array(*[F.lit(e) for e in endpoints])))
+    reason = (F.when(F.col("attempts").isNull(), "not_requested").when(F.col("_most").isNull(), "failed")
+              .when(F.col("_most") == 0, "empty"))
+    return (wanted.join(requests, ["code", "endpoint"], "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("code", "endpoint", "reason", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_requested_at"))
+
+
 def usable_records(responses: DataFrame, endpoint: str) -> DataFrame:
     """One row per record of the usable responses of one endpoint (columns: request_id, query, r)."""
     stamps = [c for c in ("requested_at",) if c in responses.columns]
