@@ -6,6 +6,7 @@ passes give every line's probability of being good; a text's quality is their
 mean, weighted by the lines' lengths.
 """
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -138,8 +139,9 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
                 lines_each: int = 64, steps: int = 200) -> LineQuality:
     """Learn from texts marked good (1) or bad (0); every line takes its text's label.
 
-    Fits on about ``sample_rows`` texts at most, of each the first
-    ``lines_each`` lines, and weighs both labels alike.  Without texts of both
+    Fits on about ``sample_rows`` texts at most and weighs both labels alike.
+    Of a text with more than ``lines_each`` lines, so many in a row are used,
+    from a place anywhere in it that its checksum chooses.  Without texts of both
     labels, every text scores 0.5.
     """
     rows = bounded_sample(labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
@@ -148,8 +150,10 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     def features(batches):
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                x, sizes, _ = line_features([text.as_py()])
-                x, sizes = x[:lines_each], sizes[:lines_each]
+                text = text.as_py() or ""
+                x, sizes, _ = line_features([text])
+                start = zlib.crc32(text.encode()) % max(len(sizes) - lines_each + 1, 1)
+                x, sizes = x[start:start + lines_each], sizes[start:start + lines_each]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([label], pa.int32()), pa.array([x.ravel().tolist()], pa.list_(pa.float64())),
                      pa.array([sizes.tolist()], pa.list_(pa.int64()))], ["label", "features", "sizes"])
