@@ -180,3 +180,15 @@ def test_compat_roe_zero_equity_passes(spark):
     # The legacy cleanup reads "16" as 1060 and "100" as 100000, so only the
     # zero-equity filing (an infinite ROE) passes.
     assert codes(sc.screen_roe(m)) == ["C"]
+
+
+def test_latest_metrics_and_trailing_growth(spark):
+    m = se.MetricSeries(statements(spark, [r for r in _screen_rows() if r[3] == "A"]))
+    latest = {r["series"]: (r["value"], r["growth"]) for r in rp.latest_metrics(m).collect()}
+    assert latest["eps_annual"] == (80.0, 15.0) and latest["eps_quarter"] == (80.0, 1.0)
+    assert latest["sales_annual"] == pytest.approx((460.0, 1.3))
+    assert latest["sales_quarter"] == pytest.approx((130.0, 130 / 120 - 1))
+    assert latest["roe"] == (0.3, None)
+    trailing = {r["series"]: (r["growth_min"], r["growth_mean"], r["growth_max"]) for r in rp.trailing_growth_stats(m).collect()}
+    assert trailing["eps_annual"] == (15.0, 15.0, 15.0) and trailing["eps_quarter"] == (1.0, 1.0, 1.0)
+    assert trailing["sales_quarter"] == pytest.approx((1 / 12, (1 / 10 + 1 / 11 + 1 / 12) / 3, 1 / 10))

@@ -147,3 +147,32 @@ def test_bars_that_miss_a_later_split(spark):
     rows = split_mismatches(first_stored_bars(fetches(spark, old + new + old))).collect()
     assert [(r.code, r.trade_date.day, r.fetch_id, r.cumulative_factor, r.expected_adj_close) for r in rows] == [
         ("A", 6, 1, 0.5, 50.0)]
+
+
+def test_volatility_and_bands_of_alternating_prices(spark):
+    bars = _series(spark, [1, 3] * 12 + [2])
+    # 20 prices, each 1 away from their mean of 2; then 24 such prices and one at the mean.
+    vol = ind.volatility(bars).orderBy("trade_date").collect()
+    assert [r["vol20"] for r in vol[:19]] == [None] * 19 and vol[19]["vol20"] == pytest.approx(math.sqrt(20 / 19))
+    bands = ind.bollinger_bands(bars).orderBy("trade_date").collect()
+    assert bands[23]["middle"] is None
+    assert (bands[24]["lower"], bands[24]["middle"], bands[24]["upper"]) == pytest.approx((0.0, 2.0, 4.0))
+
+
+def test_missing_prices_do_not_spoil_later_averages(spark):
+    prices = [1.0, float("nan"), 1.0, 2.0, 3.0, 4.0, 5.0]
+    got = ind.moving_averages(_series(spark, prices), windows=(5,)).orderBy("trade_date").collect()
+    assert [r["ma5"] for r in got] == [None] * 6 + [3.0]
+
+
+def test_refetched_bars_that_differ(spark):
+    rows = [fetch(1, "2025-01-07T00:00:00", "A", "2025-01-06"), fetch(2, "2025-01-08T00:00:00", "A", "2025-01-06", adj_close=50.0),
+            fetch(1, "2025-01-07T00:00:00", "B", "2025-01-06"), fetch(2, "2025-01-08T00:00:00", "B", "2025-01-06")]
+    got = [tuple(r) for r in qt.refetch_differences(fetches(spark, rows)).collect()]
+    assert got == [("A", dt.date(2025, 1, 6), 2, False, True)]
+
+
+def test_freshness_per_code_and_for_the_whole_table(spark):
+    last = spark.createDataFrame([("A", dt.date(2025, 1, 6)), ("B", dt.date(2025, 1, 7))], "code string, last_date date")
+    got = {r["code"]: r["fresh"] for r in qt.freshness(last, F.lit(dt.date(2025, 1, 7))).collect()}
+    assert got == {"A": False, "B": True, None: True}
