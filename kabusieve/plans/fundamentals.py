@@ -163,10 +163,6 @@ def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.latest_metrics(_metrics(spark, data_dir))
 
 
-def consolidated_report_of(statements: DataFrame, listed: DataFrame) -> DataFrame:
-    return rp.screen_report(se.MetricSeries(statements), listed)
-
-
 def _report(spark, data_dir) -> DataFrame:
     return rp.screen_report(_metrics(spark, data_dir), read_table(spark, data_dir, "listed"))
 

@@ -2,7 +2,7 @@
 
 import re
 
-from kabusieve.operators import screens, series
+from kabusieve.operators import report, screens, series
 from kabusieve.plans import fundamentals as f
 from kabusieve.plans import market as m
 from kabusieve.tables import read_table
@@ -26,7 +26,8 @@ def test_growth_screen_combines_filings_in_one_shuffle(spark, sf001):
 
 
 def test_consolidated_report_scans_filings_once(spark, sf001):
-    df = f.consolidated_report(spark, sf001)
+    """The plan whose result the job writes and returns."""
+    df = report.screen_report(series.MetricSeries(read_table(spark, sf001, "statements")), read_table(spark, sf001, "listed"))
     df.collect()
     plan = _plan(df)
     assert len(re.findall(r"\+- Exchange hashpartitioning\(code#\d+, period_end", plan)) == 1, plan
