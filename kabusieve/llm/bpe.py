@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kabusieve.llm.tokens import SPLIT, merges, vocabulary
 
 CACHED_WORDS = 1 << 18
+WINDOW = 512
 OUT_TOKENS = 1 << 20
 
 
@@ -43,6 +44,7 @@ class Codec:
         self.sizes = [len(token) for token in number]
         self.shorter = [next((number[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in number), None)
                         for t in number]
+        self.longest = max(self.sizes)
         self.automaton = ahocorasick.Automaton()
         for token, n in number.items():
             self.automaton.add_word(token.decode("latin-1"), n)
@@ -73,12 +75,16 @@ class Codec:
                 before, b = b + 1, self.left[b]
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        """Ids of one part of a text, within which merges happen."""
+        """Ids of one part of a text, within which merges happen.
+
+        The automaton reads the word in windows, since each new start in a string costs a copy of all of it.
+        """
         if not word:
             return ()
         text = word if word.isascii() else word.encode().decode("latin-1")
-        find, sizes, fit, end = self.automaton.iter_long, self.sizes, self.fit, len(text)
-        matches, moved, dead, out, at = find(text), False, set(), [], 0
+        sizes, fit, end = self.sizes, self.fit, len(text)
+        find = lambda start: self.automaton.iter_long(text[start:start + WINDOW + self.longest])
+        matches, window_end, moved, dead, out, at = find(0), WINDOW, False, set(), [], 0
         token = next(matches)[1]
         while at < end:
             after = at + sizes[token]
@@ -86,8 +92,8 @@ class Codec:
                 out.append(token)
                 at = after
                 if at < end:
-                    if moved:
-                        matches, moved = find(text, at), False
+                    if moved or at >= window_end:
+                        matches, window_end, moved = find(at), at + WINDOW, False
                     token = next(matches)[1]
                 continue
             moved = True

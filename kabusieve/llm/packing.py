@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kabusieve.llm.bpe import codec
 from kabusieve.llm.tokens import encoder
 
 OUT_TOKENS = 1 << 20
@@ -57,6 +58,14 @@ class BestFit:
         return number, self.capacity - space
 
 
+def token_ids(text: str, tokenizer: str) -> list[int]:
+    """Ids of ``text``, also where a run of blanks is too long for the fast encoder's expression."""
+    try:
+        return encoder(tokenizer).encode(text, allowed_special="all")
+    except ValueError:
+        return codec(tokenizer).encode(text)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 1024, end_id: int = 2, with_ids: bool = True) -> DataFrame:
     """Every document's token ids and ``end_id``, cut into pieces of at most ``capacity``.
@@ -81,11 +90,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         return pa.RecordBatch.from_arrays(columns, names)
 
     def tokenize(batches):
-        encode = encoder(tokenizer).encode
         for batch in batches:
             ids, rows, pieces, held = [], [], [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = np.array(encode(text.as_py() or "", allowed_special="all") + [end_id], "<u4")
+                tokens = np.array(token_ids(text.as_py() or "", tokenizer) + [end_id], "<u4")
                 cuts = [0, *range((len(tokens) - 1) % capacity + 1, len(tokens) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                     part = tokens[start:end]
