@@ -19,6 +19,7 @@ from kabusieve.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
 DOCS_AT_ONCE = 256
+TRIPLES_AT_ONCE = 1 << 13
 
 
 @lru_cache(maxsize=1)
@@ -46,19 +47,33 @@ def _triples(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
 
 
-def text_vectors(texts: list[str | None], size: int) -> np.ndarray:
-    """One unit vector for each text; all zeros for a null text or one without letters."""
-    found = [_triples(t or "") for t in texts]
-    keys, places = np.unique(np.concatenate([k for k, _ in found] or [[]]).astype(np.int64), return_inverse=True)
-    if not len(keys):
-        return np.zeros((len(texts), size), np.float32)
+def _bound(keys: np.ndarray, size: int) -> np.ndarray:
+    """The vector of each letter triple in ``keys``."""
     bound = np.ones((len(keys), size), np.int8)
     for shift, turn in ((42, 2), (21, 1), (0, 0)):
         codes, which = np.unique(keys >> shift & 0x1FFFFF, return_inverse=True)
         bound *= np.stack([np.roll(_letter_vector(int(c), size), turn) for c in codes])[which]
-    counts = np.zeros((len(texts), len(keys)), np.float32)
-    counts[np.repeat(np.arange(len(texts)), [len(k) for k, _ in found]), places] = np.concatenate([n for _, n in found])
-    vectors = counts @ bound.astype(np.float32)
+    return bound
+
+
+def text_vectors(texts: list[str | None], size: int) -> np.ndarray:
+    """One unit vector for each text; all zeros for a null text or one without letters.
+
+    Triples are bound in blocks, as scripts with many letters have very many of them.
+    """
+    found = [_triples(t or "") for t in texts]
+    keys = np.concatenate([k for k, _ in found] or [[]]).astype(np.int64)
+    counts = np.concatenate([n for _, n in found] or [[]])
+    order = np.argsort(keys, kind="stable")
+    rows = np.repeat(np.arange(len(texts)), [len(k) for k, _ in found])[order]
+    keys, places = np.unique(keys[order], return_inverse=True)
+    vectors = np.zeros((len(texts), size), np.float32)
+    for start in range(0, len(keys), TRIPLES_AT_ONCE):
+        part = keys[start:start + TRIPLES_AT_ONCE]
+        here = slice(*np.searchsorted(places, (start, start + len(part))))
+        shares = np.zeros((len(texts), len(part)), np.float32)
+        shares[rows[here], places[here] - start] = counts[order[here]]
+        vectors += shares @ _bound(part, size).astype(np.float32)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
