@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from kabusieve.llm.sampling import bounded_sample
 
 #: Kinds of bytes that are counted in each line: other symbols 0, lower-case letters and bytes
-#: beyond ASCII 1, upper-case letters 2, digits 3, blanks 4, sentence marks 5.
-KINDS = np.zeros(256, np.int64)
+#: beyond ASCII 1, upper-case letters 2, digits 3, blanks 4, sentence marks 5.  Line ends (6) aren't counted.
+KINDS = np.zeros(256, np.uint8)
 KINDS[128:] = 1
 for _letters, _kind in ((b"abcdefghijklmnopqrstuvwxyz", 1), (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", 2), (b"0123456789", 3),
-                        (b" \t\r", 4), (b".,;:'\"()-?", 5)):
+                        (b" \t\r", 4), (b".,;:'\"()-?", 5), (b"\n", 6)):
     KINDS[list(_letters)] = _kind
 OWN = 10
 FEATURES = 3 * OWN + 1
@@ -39,9 +39,9 @@ def line_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     counts = np.array([len(x) for x in lines])
     flat = [line for part in lines for line in part]
     sizes = np.array([len(line) for line in flat])
-    kinds = KINDS[np.frombuffer(b"".join(flat), np.uint8)]
-    kinds += np.repeat(np.arange(len(flat)) * 6, sizes)
-    shares = np.bincount(kinds, minlength=6 * len(flat)).reshape(-1, 6) / np.maximum(sizes, 1)[:, None]
+    kinds = KINDS[np.frombuffer(b"\n".join([*flat, b""]), np.uint8)]
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    shares = np.column_stack([np.add.reduceat(kinds == k, starts, dtype=np.int64) for k in range(6)]) / np.maximum(sizes, 1)[:, None]
     words = [line.split() for line in flat]
     n_words = np.array([len(w) for w in words])
     distinct = np.array([len(set(w)) for w in words])
@@ -132,20 +132,20 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", samp
     The sample's size doesn't grow with the input, so it is broadcast and the
     texts don't move.
     """
-    return docs.join(F.broadcast(bounded_sample(labels, sample_rows)), key)
+    return docs.join(F.broadcast(bounded_sample(labels, sample_rows).distinct()), key)
 
 
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS,
                 lines_each: int = 64, steps: int = 200) -> LineQuality:
     """Learn from texts marked good (1) or bad (0); every line takes its text's label.
 
-    Fits on about ``sample_rows`` texts at most and weighs both labels alike.
+    Fits on about ``sample_rows`` texts at most, equal ones once, and weighs both labels alike.
     Of a text with more than ``lines_each`` lines, so many in a row are used,
     from a place anywhere in it that its checksum chooses.  Without texts of both
     labels, every text scores 0.5.
     """
     rows = bounded_sample(labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-                          .where("label in (0, 1)"), sample_rows)
+                          .where("label in (0, 1)"), sample_rows).distinct()
 
     def features(batches):
         for batch in batches:

@@ -30,6 +30,13 @@ def test_bpe_gives_the_tokenizers_ids_and_text(spark, reference):
     assert [encoder(default_tokenizer()).encode(t or "", allowed_special="all") for t in TEXTS] == ids
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "x", "1234567890" * 50_000, "x-=_" * 5_000])
+def test_very_long_words_and_blanks_give_the_tokenizers_ids(reference, text):
+    ids = reference[0].encode(text, add_special_tokens=False).ids
+    assert bpe.codec(default_tokenizer()).encode(text) == ids
+    assert packing.token_ids(text, default_tokenizer()) == ids
+
+
 def test_bpe_decodes_broken_characters_like_the_tokenizer(reference):
     tokenizer, ids = reference
     broken = ids[4][:-1]
@@ -80,6 +87,21 @@ def test_languages_by_their_letters(spark):
     assert docs.select(untaught.predict(F.col("text"))["language"]).distinct().collect() == [("und",)]
 
 
+def test_text_vectors_are_the_same_in_blocks(monkeypatch):
+    texts = [*ODD_TEXTS, "".join(map(chr, range(0x4E00, 0x4F00))), words(5, 200)]
+    whole = language.text_vectors(texts, 64)
+    monkeypatch.setattr(language, "TRIPLES_AT_ONCE", 7)
+    assert np.allclose(language.text_vectors(texts, 64), whole, atol=1e-6)
+    assert language.text_vectors([], 64).shape == (0, 64)
+
+
+def test_line_features_count_the_characters_of_each_line():
+    features, sizes, counts = quality.line_features(["ab C1\n\n.#é", None, "\n"])
+    assert counts.tolist() == [3, 1, 2] and sizes.tolist() == [5, 0, 4, 0, 0, 0]
+    assert np.allclose(features[:3, :6], [[0, 0.4, 0.2, 0.2, 0.2, 0], [0] * 6, [0.25, 0.5, 0, 0, 0, 0.25]])
+    assert not features[3:, :6].any()
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     rng = np.random.default_rng(3)
     counts = np.array([3, 1, 4])
