@@ -1,5 +1,6 @@
 """Hand-computed cases for conversion, revisions, growth and the screens."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -143,18 +144,59 @@ def test_last_n_periods_keeps_growth_of_full_history(spark):
     assert kept[0]["growth"] == pytest.approx(1.0)
 
 
-def test_consolidated_report_columns_and_order(spark):
-    st = statements(spark, _screen_rows())
-    listed = spark.createDataFrame(
-        [("A", "Alpha", None, "1", "Tech", "0111", "Prime", None),
-         ("B", "Beta", None, "1", "Tech", "0111", "Prime", None)],
+def _listed(spark, **names):
+    return spark.createDataFrame(
+        [(code, name, None, "1", "Tech", "0111", "Prime", None) for code, name in names.items()],
         "code string, company_name string, company_name_en string, sector17_code string, "
         "sector17_name string, market_code string, market_name string, info_date date")
-    m = se.MetricSeries(st)
-    report = rp.consolidated_report(m, sc.growth_screen(m), listed)
+
+
+def test_consolidated_report_values_and_order(spark):
+    m = se.MetricSeries(statements(spark, _screen_rows()))
+    report = rp.consolidated_report(m, sc.growth_screen(m), _listed(spark, A="Alpha", B="Beta", C="Gamma"))
     assert report.columns == rp.REPORT_COLUMNS
-    ordered = [r["tier"] for r in rp.report_order(report).collect()]
-    assert ordered == sorted(ordered, key=lambda t: t != "eps_only")
+    rows = rp.report_order(report).collect()
+    assert [(r["code"], r["tier"]) for r in rows] == [("B", "eps_only"), ("A", "all")]
+    end = dt.date(2019, 12, 31)
+    # Quarterly sales are 100, 110, 120 and 130 in the last year.
+    assert list(rows[0]) == [
+        "B", "Beta", "Tech", "0111", "eps_only",
+        80.0, 15.0, end, 15.0, 15.0, 15.0,
+        80.0, 1.0, end, 1.0, 1.0, 1.0,
+        460.0, pytest.approx(1.3), end,
+        130.0, pytest.approx(1 / 12), end, pytest.approx(1 / 12), pytest.approx((1 / 10 + 1 / 11 + 1 / 12) / 3), pytest.approx(1 / 10),
+        pytest.approx(0.1), end]
+
+
+def test_watchlist_and_listed_metrics(spark):
+    m = se.MetricSeries(statements(spark, _screen_rows()))
+    listed = _listed(spark, A="Alpha", B="Beta", N="New")
+    watch = spark.createDataFrame([("A",), ("N",), ("N",), ("gone",)], "code string")
+    end = dt.date(2019, 12, 31)
+    rows = sorted(map(list, rp.watchlist_metrics(m, watch, listed).collect()))
+    assert rows == [["A", "Alpha", "Tech", "0111", 80.0, 15.0, end, 80.0, 1.0, end, 460.0, pytest.approx(1.3),
+                     130.0, pytest.approx(1 / 12), pytest.approx(0.3)],
+                    ["N", "New", "Tech", "0111"] + [None] * 11]
+    rows = sorted(map(list, rp.listed_metrics(m, listed).collect()))
+    assert rows == [["A", "Alpha", "Tech", "0111", 80.0, 80.0, 460.0, 130.0, pytest.approx(0.3)],
+                    ["B", "Beta", "Tech", "0111", 80.0, 80.0, 460.0, 130.0, pytest.approx(0.1)],
+                    ["N", "New", "Tech", "0111"] + [None] * 5]
+
+
+def test_top_targets_are_the_first_codes_of_their_tier(spark):
+    screen = spark.createDataFrame([("D", "all"), ("B", "all"), ("A", "eps_only"), ("C", "all")], "code string, tier string")
+    listed = _listed(spark, A="a", B="b", D="d")
+    # C takes a place although it is no longer listed.
+    assert codes(rp.top_n_targets(screen, listed, 2)) == ["B"]
+    assert codes(rp.top_n_targets(screen, listed, 3)) == ["B", "D"]
+    assert codes(rp.top_n_targets(screen, listed, 3, "eps_only")) == ["A"]
+
+
+def test_project_available_skips_missing_columns(spark):
+    table = spark.createDataFrame([("A", 1, 2)], "code string, x int, y int")
+    mapping = [("y", "second"), ("absent", "third"), ("code", "code"), ("x", "first")]
+    got = rp.project_available(table, mapping, "m_")
+    assert got.columns == ["m_second", "code", "m_first"] and list(got.first()) == [2, "A", 1]
 
 
 def test_doc_type_filters_are_exact(spark):
