@@ -111,8 +111,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Every row's fingerprint and the smallest id that it reaches through links.
 
-    Returns (``id``, ``text_hash``, ``fingerprint``, ``component``), one row per
-    input row.  Rows without words have fingerprint 0 and link like any other;
+    Returns (``id``, ``text_hash``, ``fingerprint``, ``component``, ``root``), one row
+    per input row.  ``root`` is a fingerprint that stands for the class: ids may be null
+    or repeated, so several classes can have the same ``component``.  Rows without words have fingerprint 0 and link like any other;
     a null id is never the smallest while its class has another one.  Exact
     copies share a fingerprint and are never compared with each other.
     """
@@ -122,8 +123,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rooted = first.join(roots, first.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    classes = rooted.join(lowest, "root").select("fingerprint", "component")
-    return rows.join(classes, "fingerprint").select("id", "text_hash", "fingerprint", "component")
+    classes = rooted.join(lowest, "root").select("fingerprint", "component", "root")
+    return rows.join(classes, "fingerprint").select("id", "text_hash", "fingerprint", "component", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -134,7 +135,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     and one of them stays.
     """
     classes = near_duplicate_classes(docs, id_col, text_col, shingle_words, max_bits)
-    keys = classes.groupBy("component").agg(F.min_by(F.struct("id", "text_hash"), F.struct(
+    keys = classes.groupBy("root").agg(F.min_by(F.struct("id", "text_hash"), F.struct(
         F.col("id").isNull(), "id", "text_hash")).alias("kept")).select("kept.id", "kept.text_hash")
     row, place = free_name(docs, "row"), free_name(docs, "place")
     keys = keys.select(F.xxhash64("id", "text_hash").alias("key"))
