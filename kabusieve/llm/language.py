@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kabusieve.llm.sampling import bounded_sample
+from kabusieve.llm.sampling import bounded_sample_each
 
 UNDETERMINED = "und"
 DOCS_AT_ONCE = 256
@@ -113,11 +113,11 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", language_col: str
                   sample_rows: int = 20_000) -> LanguageProfiles:
     """Learn profiles from texts with a known language.
 
-    Uses about ``sample_rows`` rows at most.  Rows without a language or without
+    Uses about ``sample_rows`` rows of each language at most, so rare languages are learned too.  Rows without a language or without
     letters teach nothing.  The driver receives one vector for each language.
     """
-    rows = bounded_sample(labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language"))
-                          .where("language is not null"), sample_rows)
+    rows = bounded_sample_each(labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language"))
+                          .where("language is not null"), "language", sample_rows)
 
     def bundle(batches):
         sums = {}

@@ -87,6 +87,12 @@ def test_languages_by_their_letters(spark):
     assert docs.select(untaught.predict(F.col("text"))["language"]).distinct().collect() == [("und",)]
 
 
+def test_a_rare_language_is_learned_beside_a_frequent_one(spark):
+    rows = [(f"the garden {words(n, 5)}", "en") for n in range(3000)] + [("der schöne Garten", "de")]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample_rows=10)
+    assert model.languages == ["de", "en"]
+
+
 def test_text_vectors_are_the_same_in_blocks(monkeypatch):
     texts = [*ODD_TEXTS, "".join(map(chr, range(0x4E00, 0x4F00))), words(5, 200)]
     whole = language.text_vectors(texts, 64)
