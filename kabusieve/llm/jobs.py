@@ -7,7 +7,7 @@ materialised DataFrame.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kabusieve.llm import bpe, language, licenses, packing, quality, secrets, sharding, simhash, vectors
+from kabusieve.llm import bpe, language, licenses, packing, quality, repeats, secrets, sharding, simhash, vectors
 from kabusieve.llm.tokens import default_tokenizer
 from kabusieve.tables import read_table
 
@@ -87,3 +87,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages that came earlier, and a digest of the others."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", F.aggregate(
+        "removed", F.lit(0).cast("long"), lambda n, part: n + part["length"]).alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"))
