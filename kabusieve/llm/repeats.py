@@ -26,6 +26,7 @@ from kabusieve.llm.winnowing import window_minima
 
 PACK_CHARACTERS = 1 << 23
 BASE = 0x9E3779B97F4A7C15
+LETTERS = 64
 NO_ID = np.iinfo(np.int64).max
 #: Packs whose keys one bucket holds together.
 PACKS_PER_BUCKET = 4
@@ -66,10 +67,10 @@ class Pack:
     def occurrences(self, places: np.ndarray, phrase: int) -> np.ndarray:
         """All places of the phrases that stand at ``places``, found by an automaton.
 
-        A word is one letter to the automaton.  Unlike words may share a letter, which
-        can only add places.
+        A word is one of few letters to the automaton, whose nodes then have few branches.
+        Unlike words may share a letter, which can only add places.
         """
-        letters = (self.words % np.uint64(1_000_000) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le")
+        letters = (self.words % np.uint64(LETTERS) + np.uint64(32)).astype(np.uint8).tobytes().decode("ascii")
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for at in places.tolist():
             automaton.add_word(letters[at:at + phrase])
