@@ -15,10 +15,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kabusieve.sources.delimited import convert
+from kabusieve.sources.delimited import TEXT_OPTIONS, convert
 
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+#: Rows of a written file at most, as a file is read by one task.
+ROWS_PER_FILE = 1_000_000
+CSV_OPTIONS = {**TEXT_OPTIONS, "maxRecordsPerFile": str(ROWS_PER_FILE)}
 
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
 SHIFT_JIS = "Shift_JIS"

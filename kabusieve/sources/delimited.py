@@ -4,6 +4,12 @@ Cells are read as text by header name and converted with ``try_cast`` or
 ``try_to_date``, so unreadable cells become null instead of failing the
 job; codes stay text and keep their leading zeros.  Leading and trailing
 blanks are kept exactly.
+
+Files follow the common CSV rules: a value with commas, quotes or line breaks stands
+in quotes, a quote inside it is doubled, and a backslash is a plain character.
+In a file whose lines end in CRLF, a CRLF inside a value is read as LF.
+As values may hold line breaks, a file is read by one task; writers split large
+tables into many files.
 """
 
 from pyspark.errors import AnalysisException
@@ -14,8 +20,9 @@ from pyspark.sql import types as T
 from kabusieve.functions.numeric import NULL_TOKENS, null_tokens_to_null, without_commas
 from kabusieve.schemas import LISTED, PRICE_VOLUME_COLUMNS, QUOTE_TEXT, STATEMENTS, all_text
 
-TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "multiLine": "false"}
+#: How text files are read and written.
+TEXT_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_text_table(spark: SparkSession, path: str, schema: T.StructType, missing_ok: bool = False,

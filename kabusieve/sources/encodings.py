@@ -35,7 +35,8 @@ def _decode(blob: bytes) -> str:
 
 def _rows(text: str, columns: list):
     """Values of ``columns`` in each line of a report, found by its header; absent and empty ones are None."""
-    lines = csv.reader(io.StringIO(text, newline=""), escapechar="\\")
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    lines = csv.reader(io.StringIO(text, newline=""))
     header = next(lines, [])
     places = [header.index(c) if c in header else None for c in columns]
     for line in lines:
