@@ -117,8 +117,22 @@ class MetricSeries:
         resolved.annual, resolved.quarterly = (df.withColumns(absent) if absent else df
                                                for df in (resolved.annual, resolved.quarterly))
         self.resolved = resolved
-        self.annual = annual_base(self.resolved.annual, compat)
-        self.quarter = quarter_base(self.resolved.quarterly, compat)
+        self._project(annual_base(self.resolved.annual, compat), quarter_base(self.resolved.quarterly, compat))
+
+    def kept(self, store) -> "MetricSeries":
+        """These series, computed once for all later readers; returns itself.
+
+        ``store`` writes a frame and returns the written table.  Both report sets are
+        written by one job, so the filings are resolved and the windows run only once.
+        """
+        both = store(self.annual.withColumn("is_annual", F.lit(True)).unionByName(
+            self.quarter.withColumn("is_annual", F.lit(False)), allowMissingColumns=True))
+        self._project(both.where("is_annual").select(*self.annual.columns),
+                      both.where("not is_annual").select(*self.quarter.columns))
+        return self
+
+    def _project(self, annual: DataFrame, quarter: DataFrame) -> None:
+        self.annual, self.quarter = annual, quarter
         self.eps_annual = self.annual.select("disclosed_date", "code", "period_start", "period_end",
                                              "fiscal_year_start", "eps", "eps_prev", "eps_growth", "eps_diff")
         self.eps_quarter = self.quarter.select("disclosed_date", "code", "period_type", "period_start",

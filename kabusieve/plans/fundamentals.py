@@ -113,12 +113,12 @@ def screen_roe(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_once(spark: SparkSession, statements: DataFrame, folder: str) -> tuple[DataFrame, dict]:
     """The selected companies with their statistics, and their five metric series.
 
-    The screen runs once; what is derived from it reads the written selection
-    and the selected companies' filings under ``folder``.
+    The filings are resolved once; the screen and the series read the growth
+    frames and the selection written under ``folder``.
     """
-    screened = stage(spark, sc.screened(se.MetricSeries(statements)), f"{folder}/screened")
-    filings = stage(spark, sc.restrict_to(statements, screened), f"{folder}/filings")
-    return screened, sc.selected_series(se.MetricSeries(filings), screened)
+    metrics = se.MetricSeries(statements).kept(lambda df: stage(spark, df, f"{folder}/growth"))
+    screened = stage(spark, sc.screened(metrics), f"{folder}/screened")
+    return screened, sc.selected_series(metrics, screened)
 
 
 def growth_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +181,11 @@ def screen_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest metrics of the newest report's codes; their five full histories are written too."""
+    folder = run_folder(spark, "watchlist")
     watch = latest_report_codes(read_table(spark, data_dir, "screen_history"))
-    metrics = _metrics(spark, data_dir, dates=se.FILING_DATES)
-    snapshots.write_series(sc.selected_series(metrics, watch), f"{run_folder(spark, 'watchlist')}/series")
+    metrics = se.MetricSeries(sc.restrict_to(_statements(spark, data_dir), watch)).kept(
+        lambda df: stage(spark, df, f"{folder}/growth"))
+    snapshots.write_series({name: metrics.get(name) for name in se.SERIES_COLUMNS}, f"{folder}/series")
     return rp.watchlist_metrics(metrics, watch, read_table(spark, data_dir, "listed"))
 
 

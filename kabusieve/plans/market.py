@@ -117,14 +117,14 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quote store (trade_date, code order) and the metric series (code,
     period_end order); return the store's row positions."""
-    from kabusieve.operators.series import MetricSeries
+    from kabusieve.operators.series import SERIES_COLUMNS, MetricSeries
     from kabusieve.sinks.snapshots import write_series
     folder = run_folder(spark, "ordered_output")
     store = _store(spark, data_dir)
     tables.write_quote_store(store, f"{folder}/quotes")
-    metrics = MetricSeries(read_table(spark, data_dir, "statements"))
-    write_series({name: metrics.get(name) for name in
-                  ("eps_annual", "eps_quarter", "sales_annual", "sales_quarter", "roe")}, f"{folder}/series")
+    metrics = MetricSeries(read_table(spark, data_dir, "statements")).kept(
+        lambda df: tables.stage(spark, df, f"{folder}/growth"))
+    write_series({name: metrics.get(name) for name in SERIES_COLUMNS}, f"{folder}/series")
     return qt.quote_order(tables.read_quote_store(spark, f"{folder}/quotes"))
 
 

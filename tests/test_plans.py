@@ -66,3 +66,24 @@ def test_snapshot_scalars_are_subqueries(spark, sf001):
     plan = history.anti_join_codes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "Subquery" in plan
+
+
+def test_series_of_one_job_resolve_filings_once(spark, sf001):
+    """Only the first write aggregates revisions; what follows reads the written frames."""
+    from kabusieve.operators import series as se
+    from kabusieve.plans.fundamentals import screen_once
+    from kabusieve.workspace import run_folder
+    written = []
+    plain = se.MetricSeries.kept
+
+    def watched(self, store):
+        return plain(self, lambda df: written.append(_plan(df)) or store(df))
+
+    se.MetricSeries.kept = watched
+    try:
+        screened, series = screen_once(spark, read_table(spark, sf001, "statements"), run_folder(spark, "plans"))
+    finally:
+        se.MetricSeries.kept = plain
+    assert len(written) == 1
+    for df in (screened, *series.values()):
+        assert "statements.parquet" not in _plan(df) and "Window" not in _plan(df)
