@@ -6,7 +6,7 @@ the full-year report acting as the fourth quarter.  A company may file a
 correction for a period: the highest disclosure number is the newest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabusieve.functions.numeric import number_or_zero, ratio
@@ -93,6 +93,28 @@ class ResolvedFilings:
                 .unionByName(self.quarterly.select(F.lit("quarterly").alias("report_set"), *cols)))
 
 
+def known_spans(statements: DataFrame) -> DataFrame:
+    """Filings of both report sets with the days on which each was the newest known one of its period.
+
+    ``valid_from`` is a filing's disclosure day, ``valid_to`` the day on which a filing with
+    a higher number replaced it, or null.  Filings replaced by the end of their own day have no row.
+    """
+    filed = _filed(filter_quarterly(statements)).dropDuplicates(["disclosure_no"])
+    sets = F.when(F.col("doc_type") == ANNUAL_DOC_TYPE, F.array(F.lit("annual"), F.lit("quarterly"))).otherwise(
+        F.array(F.lit("quarterly")))
+    newer = Window.partitionBy("report_set", "code", "period_end").orderBy(F.desc("disclosure_no")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return filed.withColumn("report_set", F.explode(sets)).withColumns({
+        "valid_from": F.col("disclosed_date"), "valid_to": F.min("disclosed_date").over(newer)}).where(
+        "valid_from is not null and (valid_to is null or valid_to > valid_from)")
+
+
+def known_on(spans: DataFrame, day) -> DataFrame:
+    """The filings of ``known_spans`` that were the newest known ones at the end of ``day``: one range filter."""
+    day = F.lit(day)
+    return spans.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+
+
 def coerce_numeric(statements: DataFrame) -> DataFrame:
     """disclosure_no, code and the six numeric fields as doubles (unreadable -> 0.0)."""
     return statements.select(

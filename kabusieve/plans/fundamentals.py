@@ -44,6 +44,12 @@ def latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
         "disclosed_date", *se.FILING_KEYS, *STATEMENT_NUMERIC_COLUMNS)).tagged()
 
 
+def filings_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which each filing was the newest known one of its period, for looking up any past state."""
+    return fl.known_spans(_statements(spark, data_dir)).select(
+        "report_set", "disclosure_no", "code", "period_type", "period_end", "valid_from", "valid_to", *STATEMENT_NUMERIC_COLUMNS)
+
+
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.financial_ratios(_statements(spark, data_dir))
 

@@ -273,3 +273,14 @@ UNION ALL SELECT 'removed', code FROM newest_report WHERE code NOT IN (SELECT co
 NEWEST_REPORT_FILINGS_SQL = """
 SELECT disclosure_no, disclosed_date, code, doc_type, period_end, eps FROM statements
 WHERE code IN (SELECT code FROM screen_history WHERE run_date = (SELECT max(run_date) FROM screen_history))"""
+
+FILINGS_AS_KNOWN_SQL = """
+WITH f AS (SELECT DISTINCT * FROM statements WHERE contains(doc_type, 'FinancialStatements_Consolidated_JP')),
+s AS (SELECT 'quarterly' AS report_set, * FROM f
+      UNION ALL SELECT 'annual', * FROM f WHERE doc_type = 'FYFinancialStatements_Consolidated_JP'),
+spans AS (SELECT s.*, disclosed_date AS valid_from, (
+            SELECT min(n.disclosed_date) FROM s n WHERE n.report_set = s.report_set AND n.code = s.code
+            AND n.period_end = s.period_end AND n.disclosure_no > s.disclosure_no) AS valid_to FROM s)
+SELECT report_set, disclosure_no, code, period_type, period_end, valid_from, valid_to,
+       net_sales, operating_profit, profit, eps, total_assets, equity
+FROM spans WHERE valid_to IS NULL OR valid_to > valid_from"""

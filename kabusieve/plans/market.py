@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kabusieve.functions import calendar as cal
+from kabusieve.operators import drawdowns as falls
 from kabusieve.operators import indicators as ind
 from kabusieve.operators import quotes as qt
 from kabusieve.schemas import BAR_COLUMNS
 from kabusieve.sinks import tables
+from kabusieve.sinks.versions import QuoteVersions
 from kabusieve.sources.responses import fetched_bars
 from kabusieve.tables import read_table
 from kabusieve.workspace import run_folder
@@ -173,14 +175,25 @@ def split_adjustment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return qt.split_mismatches(bars)
 
 
-def repair_split_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_split_history(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Build a store that never revises its bars, then bring its adjusted columns onto one basis.
 
-    The repaired bars are written aside first, as a table can't be replaced while it is read.
+    The repaired bars become a new version of the store, so a repair that breaks off leaves
+    the store as it was.
     """
-    folder = run_folder(spark, "split_repair")
-    path = f"{folder}/quotes"
-    tables.write_quote_store(qt.first_stored_bars(_fetches(spark, data_dir)).drop("fetch_id"), path)
-    repaired = tables.stage(spark, qt.repair_splits(tables.read_quote_store(spark, path)), f"{folder}/repaired")
-    tables.write_quote_store(repaired, path)
-    return tables.read_quote_store(spark, path)
+    store = QuoteVersions(spark, f"{run_folder(spark, 'split_repair')}/quotes")
+    store.replace(qt.first_stored_bars(_fetches(spark, data_dir)).drop("fetch_id"), run_date)
+    store.replace(qt.repair_splits(store.read()), run_date)
+    return store.read()
+
+
+def quote_store_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fetches day by day into a store with versions, and list what each load changed."""
+    store = QuoteVersions(spark, f"{run_folder(spark, 'quote_versions')}/quotes")
+    store.load(_fetches(spark, data_dir))
+    return store.versions().select("version", "load_date", "bars", "added", "revised", "last_trade_date")
+
+
+def drawdown_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Falls of share prices by 20% or more from their high, and when they were made good."""
+    return falls.drawdown_recoveries(_store(spark, data_dir, ["adj_close"]))

@@ -160,3 +160,29 @@ factored AS (
 SELECT code, trade_date, open, high, low, close, volume, turnover_value, adjustment_factor, open * factor AS adj_open,
        high * factor AS adj_high, low * factor AS adj_low, close * factor AS adj_close, volume / nullif(factor, 0) AS adj_volume
 FROM factored"""
+
+QUOTE_STORE_VERSIONS_SQL = f"""
+WITH r AS (SELECT *, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS load_date FROM quote_fetches),
+days AS (SELECT load_date, row_number() OVER (ORDER BY load_date) AS version FROM (SELECT DISTINCT load_date FROM r)),
+stored AS (SELECT version, code, trade_date, {BARS} FROM r JOIN days USING (load_date)
+           QUALIFY row_number() OVER (PARTITION BY version, code, trade_date ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+steps AS (SELECT *, lag(version) OVER w AS before,
+                 row({BARS}) IS DISTINCT FROM lag(row({BARS})) OVER w AS differs
+          FROM stored WINDOW w AS (PARTITION BY code, trade_date ORDER BY version)),
+counts AS (SELECT version, count(*) FILTER (before IS NULL) AS added, count(*) FILTER (before IS NOT NULL AND differs) AS revised,
+                  max(trade_date) AS last_day FROM steps GROUP BY version)
+SELECT version, load_date, CAST(sum(added) OVER (ORDER BY version) AS BIGINT) AS bars, added, revised,
+       max(last_day) OVER (ORDER BY version) AS last_trade_date
+FROM days JOIN counts USING (version)"""
+
+DRAWDOWN_RECOVERIES_SQL = f"""
+WITH {QUOTE_STORE_CTE},
+p AS (SELECT code, trade_date AS d, adj_close AS price FROM store WHERE adj_close > 0),
+h AS (SELECT *, max(price) OVER (PARTITION BY code ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+             lead(price) OVER (PARTITION BY code ORDER BY d) AS next FROM p),
+peaks AS (SELECT code, d, price, (SELECT min(q.d) FROM p q WHERE q.code = h.code AND q.d > h.d AND q.price >= h.price) AS back
+          FROM h WHERE (before IS NULL OR price >= before) AND next < price)
+SELECT k.code, k.d AS peak_date, k.price AS peak_price, arg_min(q.d, row(q.price, q.d)) AS low_date, min(q.price) AS low_price,
+       k.back AS recovered_date, min(q.price) / k.price - 1 AS fall
+FROM peaks k JOIN p q ON q.code = k.code AND q.d > k.d AND (k.back IS NULL OR q.d < k.back)
+GROUP BY k.code, k.d, k.price, k.back HAVING min(q.price) <= 0.8 * k.price"""
