@@ -8,6 +8,7 @@ expression with bounded errors checks the whole notice.
 import re
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -63,6 +64,7 @@ class Finder:
         """
         words = (text or "").encode().translate(SPACED).split()
         line = b" " + b" ".join(words) + b" "
+        blanks = np.cumsum([0, *(len(w) + 1 for w in words)])
         found = {}
         for notice, base, exact, parts, pattern in self.notices:
             tried = set()
@@ -81,8 +83,8 @@ class Finder:
                         span, edits = hit.span(), sum(hit.fuzzy_counts)
                     else:
                         continue
-                    first = line.count(b" ", 0, span[0])
-                    last = first + line.count(b" ", span[0] + 1, span[1]) - 1
+                    first, last = np.searchsorted(blanks, (span[0], span[1] - 1)).tolist()
+                    last -= 1
                     key = notice.label, first
                     if key not in found or edits < found[key]["edits"]:
                         found[key] = {"label": notice.label, "base": base and not edits, "first_word": first,

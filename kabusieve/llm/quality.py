@@ -6,7 +6,6 @@ passes give every line's probability of being good; a text's quality is their
 mean, weighted by the lines' lengths.
 """
 
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +25,7 @@ for _letters, _kind in ((b"abcdefghijklmnopqrstuvwxyz", 1), (b"ABCDEFGHIJKLMNOPQ
 OWN = 10
 FEATURES = 3 * OWN + 1
 TEXT_AT_ONCE = 1 << 21
+CHAIN = 64
 SAMPLE_ROWS = 3_000
 
 
@@ -136,13 +136,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", samp
 
 
 def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS,
-                lines_each: int = 64, steps: int = 200) -> LineQuality:
+                steps: int = 200) -> LineQuality:
     """Learn from texts marked good (1) or bad (0); every line takes its text's label.
 
-    Fits on about ``sample_rows`` texts at most, equal ones once, and weighs both labels alike.
-    Of a text with more than ``lines_each`` lines, so many in a row are used,
-    from a place anywhere in it that its checksum chooses.  Without texts of both
-    labels, every text scores 0.5.
+    Fits on about ``sample_rows`` texts at most, equal ones once, with all their lines, and
+    weighs both labels alike.  Without texts of both labels, every text scores 0.5.
     """
     rows = bounded_sample(labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
                           .where("label in (0, 1)"), sample_rows).distinct()
@@ -150,26 +148,29 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     def features(batches):
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                text = text.as_py() or ""
-                x, sizes, _ = line_features([text])
-                start = zlib.crc32(text.encode()) % max(len(sizes) - lines_each + 1, 1)
-                x, sizes = x[start:start + lines_each], sizes[start:start + lines_each]
+                x, sizes, _ = line_features([text.as_py()])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([label], pa.int32()), pa.array([x.ravel().tolist()], pa.list_(pa.float64())),
-                     pa.array([sizes.tolist()], pa.list_(pa.int64()))], ["label", "features", "sizes"])
+                    [pa.array([label], pa.int32()), pa.array([x.astype(np.float32).tobytes()]), pa.array([sizes.tobytes()])],
+                    ["label", "features", "sizes"])
 
-    found = sorted(rows.mapInArrow(features, "label int, features array<double>, sizes array<bigint>").collect())
+    found = sorted(rows.mapInArrow(features, "label int, features binary, sizes binary").collect())
     labels = np.array([r.label for r in found])
     if len(set(labels)) < 2:
         return LineQuality(np.zeros(FEATURES), np.zeros((2, 2)))
-    x = np.concatenate([np.reshape(r.features, (-1, FEATURES)) for r in found])
-    sizes = np.concatenate([r.sizes for r in found])
-    counts = np.array([len(r.sizes) for r in found])
-    return _fit(x, sizes, counts, labels, steps)
+    x = np.concatenate([np.frombuffer(r.features, np.float32) for r in found]).reshape(-1, FEATURES)
+    sizes = [np.frombuffer(r.sizes, np.int64) for r in found]
+    return _fit(x, np.concatenate(sizes), np.array([len(s) for s in sizes]), labels, steps)
 
 
 def _fit(x, sizes, counts, labels, steps) -> LineQuality:
-    """Raise the likelihood of the labels by Adam steps, each text weighted by its label's rarity."""
+    """Raise the likelihood of the labels by Adam steps, each text weighted by its label's rarity.
+
+    For these steps, texts are cut into chains of at most CHAIN lines, which are passed side by side.
+    """
+    texts, text_labels = counts, labels
+    chains = -(-texts // CHAIN)
+    labels, counts = np.repeat(labels, chains), np.full(chains.sum(), CHAIN)
+    counts[np.cumsum(chains) - 1] = texts - (chains - 1) * CHAIN
     weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
     groups = [np.flatnonzero(labels == k) for k in (0, 1)]
     starts = np.cumsum(counts) - counts
@@ -186,10 +187,10 @@ def _fit(x, sizes, counts, labels, steps) -> LineQuality:
         second = 0.99 * second + 0.01 * slope * slope
         value -= 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     model = LineQuality(value[:FEATURES], value[FEATURES:].reshape(2, 2))
-    good, _ = marginals(x @ model.weights, model.moves, counts)
-    means = _weighted_means(good, sizes, counts)
+    good, _ = marginals(x @ model.weights, model.moves, texts)
+    means = _weighted_means(good, sizes, texts)
     cuts = np.unique(np.quantile(means, np.linspace(0.001, 0.999, 999)))
-    right = [np.mean((means >= c) == labels) for c in cuts]
+    right = [np.mean((means >= c) == text_labels) for c in cuts]
     best = cuts[np.flatnonzero(right == np.max(right))]
     model.middle = float(np.clip(best[np.argmin(abs(best - 0.5))], 0.01, 0.99))
     return model

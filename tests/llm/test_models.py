@@ -138,6 +138,16 @@ def test_quality_on_texts_that_were_not_learned(spark):
     assert one_label.qualities(["a", None]).tolist() == [0.5, 0.5]
 
 
+def test_every_line_of_a_long_text_is_learned(spark):
+    # Lines of symbols are made up as the bad part, which lies in a small part of each bad text only.
+    good = lambda n: [words(n * 1000 + k, 8) + "." for k in range(200)]
+    bad = lambda n: [*good(n)[:150 - n], *["#### $$ " * 30] * 12, *good(n)[150 - n:]]
+    rows = [("\n".join(make(n)), label) for n in range(24) for make, label in ((good, 1), (bad, 0))]
+    model = quality.fit_quality(spark.createDataFrame(rows, "text string, quality int"))
+    scores = model.qualities(["\n".join(make(n)) for n in range(30, 50) for make in (good, bad)])
+    assert (scores[::2] >= 0.5).all() and (scores[1::2] < 0.5).all()
+
+
 def test_shards_are_even_and_stable():
     names = [f"s{n}" for n in range(7)]
     before, after = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
