@@ -4,8 +4,12 @@ A rotation is learned that brings the vectors close to the corners of a cube, so
 that the signs of their coordinates, balanced around the medians, keep most of
 their angles.  Several tables each look at some of these bits; vectors that
 agree in all bits of one table are candidates, and the cosine of the original
-vectors decides.  Two rotations with different starts give enough bits for many
-tables, so a pair at cosine 0.98 is missed about once in some hundred.
+vectors decides.
+
+Tables have more bits where there are more vectors, so a bucket's size doesn't grow with
+them.  How many tables are needed depends on the vectors: where all point in much the
+same direction, near ones differ in more bits.  So tables are added, from rotations with
+different starts, until enough pairs that are just alike enough share a bucket.
 """
 
 import numpy as np
@@ -29,35 +33,47 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 class Quantiser:
-    """Turns vectors into table keys.  Vectors of another size are cut or filled with zeros for this."""
+    """Turns vectors into table keys.  Vectors of another size are cut or filled with zeros for this.
+
+    ``sample`` holds unit vectors.  Tables are added until a share of ``recall`` of pairs with
+    the least linked cosine, made from the sample, agree in one of them, or there are ``most``.
+    """
 
-    def __init__(self, sample: np.ndarray, tables: int, bits: int, rounds: int = 50):
-        self.tables, self.bits, size = tables, bits, sample.shape[1]
-        self.mean = sample.mean(0) if len(sample) else np.zeros(size)
-        centred = sample - self.mean
+    def __init__(self, sample: np.ndarray, bits: int, cosine: float, recall: float = 0.98, most: int = 96, rounds: int = 50):
+        self.bits, self.size = bits, sample.shape[1]
+        self.mean = sample.mean(0) if len(sample) else np.zeros(self.size)
+        centred, rng = sample - self.mean, np.random.default_rng(7)
         axes = np.linalg.eigh(centred.T @ centred)[1].T
-        turns, rng = [], np.random.default_rng(7)
-        for _ in range(-(-tables * bits // size)):
-            turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
+        aside = rng.normal(size=sample.shape)
+        aside -= (aside * sample).sum(1, keepdims=True) * sample
+        near = cosine * sample + np.sqrt(1 - cosine ** 2) * aside / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+        self.turned, self.middle = np.empty((self.size, 0)), np.empty(0)
+        while True:
+            turn = np.linalg.qr(rng.normal(size=(self.size, self.size)))[0]
             for _ in range(rounds if len(sample) else 0):
                 corners = np.where(centred @ axes.T @ turn >= 0, 1.0, -1.0)
                 left, _, right = np.linalg.svd((centred @ axes.T).T @ corners)
                 turn = left @ right
-            turns.append(axes.T @ turn)
-        turned = np.concatenate(turns, axis=1)
-        self.turned = turned[:, rng.permutation(turned.shape[1])[:tables * bits]]
-        self.middle = np.median(centred @ self.turned, axis=0) if len(sample) else np.zeros(tables * bits)
+            turn = (axes.T @ turn)[:, rng.permutation(self.size)]
+            self.turned = np.concatenate([self.turned, turn], axis=1)
+            self.middle = np.concatenate([self.middle, np.median(centred @ turn, axis=0) if len(sample) else np.zeros(self.size)])
+            self.tables = self.turned.shape[1] // bits
+            found = np.logical_or.accumulate(self.keys(sample) == self.keys(near), axis=1).mean(0) if len(sample) else np.ones(self.tables)
+            if self.tables and (found[-1] >= recall or self.tables >= most):
+                self.tables = min(int(np.searchsorted(found, recall)) + 1, self.tables, most)
+                break
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """One number per table for each row of unit vectors."""
-        fitted = np.zeros((len(units), len(self.mean)))
-        fitted[:, :units.shape[1]] = units[:, :len(self.mean)]
-        signs = (fitted - self.mean) @ self.turned >= self.middle
+        fitted = np.zeros((len(units), self.size))
+        fitted[:, :units.shape[1]] = units[:, :self.size]
+        used = self.tables * self.bits
+        signs = (fitted - self.mean) @ self.turned[:, :used] >= self.middle[:used]
         return signs.reshape(len(units), self.tables, self.bits) @ (1 << np.arange(self.bits))
 
 
 def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                      label_col: str = "label", cosine: float = 0.98, tables: int = 10, bits: int = 12,
+                      label_col: str = "label", cosine: float = 0.98, bucket: int = 16,
                       sample_rows: int = 10_000, block: int = 4096) -> DataFrame:
     """Link vectors of equal label and size whose cosine is at least ``cosine``.
 
@@ -66,8 +82,9 @@ def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     with a null label, and vectors that are null or empty, all zeros, or hold
     nulls or numbers that aren't finite, link with nothing.
 
-    Equal vectors are compared once, whatever their number.  A table's bucket
-    with more than ``block`` vectors is split into blocks, and each pair of
+    Equal vectors are compared once, whatever their number.  Tables have so many bits that
+    a bucket holds about ``bucket`` unrelated vectors.  Only vectors that share a bucket are
+    sent to it.  A bucket with more than ``block`` vectors is split into blocks, and each pair of
     blocks is a group of its own, so no task holds a whole large bucket.  The
     rotations are learned from about ``sample_rows`` vectors.
     """
@@ -82,23 +99,25 @@ def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     sizes = [len(v) for v in sample]
     size = max(set(sizes), key=sizes.count) if sizes else 1
     kept = np.array(sorted(v for v in sample if len(v) == size)).reshape(-1, size)
-    quantiser = Quantiser(unit_rows(kept) if len(kept) else kept, tables, bits)
+    bits = max(4, round(np.log2(max(distinct.count(), 1) / bucket)))
+    quantiser = Quantiser(unit_rows(kept) if len(kept) else kept, bits, cosine)
 
     def quantise(column: pa.Array) -> pa.Array:
         found = [quantiser.keys(unit_rows(np.array([v.as_py()])))[0].tolist() for v in column]
-        return pa.array(found, pa.list_(pa.int32()))
-
-    bucket = ["label", "size", "table", "key"]
-    placed = distinct.withColumn("keys", F.arrow_udf(quantise, "array<int>")("vector")).select(
-        "number", "label", "vector", "copies", F.size("vector").alias("size"), "keys",
-        F.posexplode("keys").alias("table", "key"))
-    large = materialize(placed.groupBy(*bucket).count().where(F.col("count") > block).select(
-        *bucket, F.ceil(F.col("count") / block).cast("int").alias("parts")), "large_buckets")
-    part = F.pmod("number", F.coalesce("parts", F.lit(1))).cast("int")
-    spread = placed.join(large, bucket, "left").withColumn("part", part).withColumn("other", F.explode(
-        F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).withColumns(
-        {"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
-    group = [*bucket, "low", "high"]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    place = ["label", "size", "table", "key"]
+    coded = materialize(distinct.withColumns({"keys": F.arrow_udf(quantise, "array<bigint>")("vector"), "size": F.size("vector")}),
+                        "vector_codes")
+    members = coded.select("number", "label", "size", F.posexplode("keys").alias("table", "key"))
+    shared = members.groupBy(*place).count().where("count > 1").select(
+        *place, F.ceil(F.col("count") / block).cast("int").alias("parts"))
+    places = members.join(shared, place).groupBy("number").agg(F.collect_list(F.struct("table", "key", "parts")).alias("places"))
+    spread = coded.join(places, "number").withColumn("place", F.explode("places")).select(
+        *coded.columns, "place.*").withColumn("part", F.pmod("number", "parts").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumns(
+        {"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other", "first")
+    group = [*place, "low", "high"]
 
     def compare(batches):
         for run in equal_key_runs(batches, group):

@@ -197,6 +197,31 @@ def test_vector_links_against_all_pairs(spark, block):
     assert sum(counts) >= 0.98 * sum(map(len, links))
 
 
+@pytest.mark.parametrize("common", [0.0, 0.9])
+def test_vectors_with_a_common_direction_are_found(spark, common):
+    """Pairs at cosine 0.982 among vectors whose mean cosine is ``common``."""
+    rng = np.random.default_rng(3)
+    shared = np.sqrt(common) * np.eye(64)[0]
+    one = vectors.unit_rows(shared + np.sqrt(1 - common) * vectors.unit_rows(rng.normal(size=(3000, 64))))
+    aside = rng.normal(size=one.shape)
+    aside = vectors.unit_rows(aside - (aside * one).sum(1, keepdims=True) * one)
+    rows = [(n, v.tolist(), 1) for n, v in enumerate(np.concatenate([one, 0.982 * one + np.sqrt(1 - 0.982 ** 2) * aside]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.id: r.component for r in vectors.link_near_vectors(table).collect()}
+    assert np.mean([found[n] == found[n + 3000] for n in range(3000)]) >= 0.95
+
+
+def test_tables_get_more_bits_with_more_vectors():
+    """Twice the vectors are about twice the compared pairs."""
+    rng = np.random.default_rng(4)
+    pairs = []
+    for size, bits in ((8_000, 9), (16_000, 10)):
+        units = vectors.unit_rows(rng.normal(size=(size, 32)))
+        keys = vectors.Quantiser(units[:4000], bits, 0.98).keys(units)
+        pairs.append(sum((np.unique(column, return_counts=True)[1] ** 2).sum() for column in keys.T))
+    assert pairs[1] < 2.8 * pairs[0]
+
+
 def test_vectors_of_an_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.link_near_vectors(table).collect() == []
