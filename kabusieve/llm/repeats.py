@@ -25,6 +25,8 @@ from kabusieve.llm.storage import materialize
 from kabusieve.llm.winnowing import window_minima
 
 PACK_CHARACTERS = 1 << 23
+#: Packs are written once and moved twice, so they are compressed well.
+PACK_LEVEL = 6
 BASE = 0x9E3779B97F4A7C15
 LETTERS = 64
 NO_ID = np.iinfo(np.int64).max
@@ -84,14 +86,14 @@ def _packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Bundle texts where they lie: (``pack``, ``ids``, ``size``, ``content``), the words of each text on a line."""
 
     def pack(batches):
-        number = TaskContext.get().partitionId() << 32
+        number, codec = TaskContext.get().partitionId() << 32, pa.Codec("zstd", compression_level=PACK_LEVEL)
         for rows, texts in text_blocks(batches, 1, PACK_CHARACTERS):
             ids = rows.column(0)
             order = np.argsort(ids.fill_null(NO_ID).to_numpy(), kind="stable")
             content = b"\n".join(b" ".join(texts[n].encode().split()) for n in order)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([ids.take(pa.array(order)).to_pylist()], pa.list_(pa.int64())),
-                 pa.array([len(content)]), pa.array([pa.compress(content, codec="zstd", asbytes=True)])],
+                 pa.array([len(content)]), pa.array([codec.compress(content, asbytes=True)])],
                 ["pack", "ids", "size", "content"])
             number += 1
 
