@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kabusieve.operators import announcements, causes
 from kabusieve.operators import filings as fl
 from kabusieve.operators import report as rp
 from kabusieve.operators import screens as sc
@@ -244,3 +245,13 @@ def screen_as_of(statements: DataFrame, first: dt.date, last: dt.date) -> DataFr
 def screen_as_of_dates(spark: SparkSession, data_dir: str,
                        start: dt.date = SEASON_START, end: dt.date = SEASON_END) -> DataFrame:
     return screen_as_of(_statements(spark, data_dir), start, end)
+
+
+def screen_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules and filings behind each company's entries, exits and tier changes in the growth screen."""
+    return causes.screen_change_causes(_statements(spark, data_dir))
+
+
+def earnings_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected day of each listed company's next results, and whether they are late."""
+    return announcements.earnings_calendar(_statements(spark, data_dir), read_table(spark, data_dir, "listed"))

@@ -284,3 +284,18 @@ spans AS (SELECT s.*, disclosed_date AS valid_from, (
 SELECT report_set, disclosure_no, code, period_type, period_end, valid_from, valid_to,
        net_sales, operating_profit, profit, eps, total_assets, equity
 FROM spans WHERE valid_to IS NULL OR valid_to > valid_from"""
+
+EARNINGS_CALENDAR_SQL = """
+WITH f AS (SELECT code, period_end, arg_min(period_type, disclosure_no) AS type,
+                  arg_min(disclosed_date, disclosure_no) - period_end AS delay
+           FROM statements WHERE contains(doc_type, 'FinancialStatements_Consolidated_JP')
+           AND period_type IN ('1Q', '2Q', '3Q', 'FY') GROUP BY code, period_end),
+n AS (SELECT code, max(period_end) AS last_period_end,
+             CASE arg_max(type, period_end) WHEN '1Q' THEN '2Q' WHEN '2Q' THEN '3Q' WHEN '3Q' THEN 'FY' ELSE '1Q' END AS next_type
+      FROM f WHERE code IN (SELECT code FROM listed) GROUP BY code),
+d AS (SELECT code, last_period_end, next_type, last_day(last_period_end + INTERVAL 3 MONTH) AS next_end,
+             CAST(coalesce(quantile_disc(delay, 0.5) FILTER (WHERE type = next_type), quantile_disc(delay, 0.5)) AS INT) AS delay
+      FROM n JOIN f USING (code) GROUP BY ALL)
+SELECT code, last_period_end, next_type, next_end, delay, next_end + delay AS expected,
+       next_end + delay < (SELECT max(disclosed_date) FROM statements) AS overdue
+FROM d"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kabusieve.functions import calendar as cal
 from kabusieve.operators import drawdowns as falls
 from kabusieve.operators import indicators as ind
+from kabusieve.operators import outliers
 from kabusieve.operators import quotes as qt
 from kabusieve.schemas import BAR_COLUMNS
 from kabusieve.sinks import tables
@@ -197,3 +198,8 @@ def quote_store_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def drawdown_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Falls of share prices by 20% or more from their high, and when they were made good."""
     return falls.drawdown_recoveries(_store(spark, data_dir, ["adj_close"]))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored prices to review before indicators use them, such as those with wrong digits."""
+    return outliers.price_outliers(_store(spark, data_dir, ["adj_close"]))

@@ -186,3 +186,12 @@ SELECT k.code, k.d AS peak_date, k.price AS peak_price, arg_min(q.d, row(q.price
        k.back AS recovered_date, min(q.price) / k.price - 1 AS fall
 FROM peaks k JOIN p q ON q.code = k.code AND q.d > k.d AND (k.back IS NULL OR q.d < k.back)
 GROUP BY k.code, k.d, k.price, k.back HAVING min(q.price) <= 0.8 * k.price"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH {QUOTE_STORE_CTE},
+m AS (SELECT code, trade_date, adj_close, median(adj_close) OVER near AS median_price, mad(adj_close) OVER near AS distance
+      FROM store WHERE adj_close > 0
+      WINDOW near AS (PARTITION BY code ORDER BY trade_date ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING)),
+s AS (SELECT code, trade_date, adj_close, median_price, greatest(distance, 0.01 * median_price) AS spread FROM m)
+SELECT *, 0.6745 * (adj_close - median_price) / spread AS score FROM s
+WHERE abs(0.6745 * (adj_close - median_price) / spread) > 3.5"""

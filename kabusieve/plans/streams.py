@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kabusieve.streaming import indicators as si
 from kabusieve.streaming import quotes as qs
 from kabusieve.streaming import screens as sg
 from kabusieve.streaming import statements as ss
@@ -33,3 +34,12 @@ def screen_change_stream(spark: SparkSession, landing: str, files_per_batch: int
     q = sg.start_screen_changes(spark, landing, f"{folder}/store", f"{folder}/checkpoint", files_per_batch)
     q.awaitTermination()
     return sg.read_changes(spark, f"{folder}/store")
+
+
+def indicators_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
+                      folder: str = None) -> DataFrame:
+    """Keep all price indicators current over every landed fetch file; return the bars with them."""
+    folder = folder or run_folder(spark, "indicators_stream")
+    q = si.start_indicators(spark, landing, f"{folder}/store", f"{folder}/checkpoint", files_per_batch)
+    q.awaitTermination()
+    return si.read_indicators(spark, f"{folder}/store")

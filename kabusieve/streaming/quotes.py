@@ -37,7 +37,7 @@ def stored_thresholds(spark: SparkSession, store: str, before_batch: int) -> Dat
             .groupBy("code").agg(F.max("last_day").alias("last_day")))
 
 
-def new_bars(batch: DataFrame, thresholds: DataFrame) -> DataFrame:
+def new_bars(batch: DataFrame, thresholds: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
     """Bars of a batch that extend their code past all earlier stored or fetched days."""
     per_fetch = batch.groupBy("code", "fetch_id", "fetched_at").agg(F.max("trade_date").alias("_fetch_last"))
     earlier = Window.partitionBy("code").orderBy("fetched_at", "fetch_id").rowsBetween(
@@ -47,7 +47,7 @@ def new_bars(batch: DataFrame, thresholds: DataFrame) -> DataFrame:
             .join(thresholds, "code", "left"))
     limit = F.greatest(F.col("_covered"), F.col("last_day"))
     kept = rows.where(limit.isNull() | (F.col("trade_date") > limit))
-    return kept.select("code", "trade_date", *BAR_COLUMNS).dropDuplicates(["code", "trade_date"])
+    return kept.select("code", "trade_date", *columns).dropDuplicates(["code", "trade_date"])
 
 
 def append_batch(batch: DataFrame, batch_id: int, store: str) -> None:
