@@ -9,7 +9,7 @@ from kabusieve.streaming import statements as ss
 from kabusieve.workspace import run_folder
 
 
-def quote_stream_append(spark: SparkSession, landing: str, files_per_batch: int = 1,
+def quote_stream_append(spark: SparkSession, landing: str, files_per_batch: int | None = None,
                         folder: str = None) -> DataFrame:
     """Run the append-only quote store over every landed fetch file; return the store."""
     folder = folder or run_folder(spark, "quote_stream")
@@ -18,7 +18,7 @@ def quote_stream_append(spark: SparkSession, landing: str, files_per_batch: int
     return qs.read_store(spark, f"{folder}/store")
 
 
-def statements_stream_latest(spark: SparkSession, landing: str, files_per_batch: int = 1,
+def statements_stream_latest(spark: SparkSession, landing: str, files_per_batch: int | None = None,
                              folder: str = None) -> DataFrame:
     """Run the latest-revision upsert over every landed filing file; return the current view."""
     folder = folder or run_folder(spark, "statements_stream")
@@ -27,7 +27,7 @@ def statements_stream_latest(spark: SparkSession, landing: str, files_per_batch:
     return ss.read_latest(spark, f"{folder}/latest")
 
 
-def screen_change_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
+def screen_change_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
                          folder: str = None) -> DataFrame:
     """Follow the growth screen over every landed filing file; return the companies' changes."""
     folder = folder or run_folder(spark, "screen_changes")
@@ -36,7 +36,7 @@ def screen_change_stream(spark: SparkSession, landing: str, files_per_batch: int
     return sg.read_changes(spark, f"{folder}/store")
 
 
-def indicators_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
+def indicators_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None,
                       folder: str = None) -> DataFrame:
     """Keep all price indicators current over every landed fetch file; return the bars with them."""
     folder = folder or run_folder(spark, "indicators_stream")

@@ -10,12 +10,18 @@ is cut into batches doesn't change a result.  Missing prices and those that aren
 leave gaps: an indicator whose window holds one is null.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kabusieve.functions.windows import BLOCK, flatten_lists, spread_groups, windows
 from kabusieve.schemas import QUOTE_FETCHES
+from kabusieve.streaming.landing import read_landed
 from kabusieve.streaming.quotes import new_bars
 
 #: Prices kept per company: the longest window.
@@ -26,58 +32,62 @@ OUTPUT = ["code", "trade_date", "close", *INDICATORS]
 STATE = "code string, last_day date, recent array<double>"
 ROWS = (f"code string, trade_date date, close double, {', '.join(f'{c} double' for c in INDICATORS)}, "
         "last_day date, recent array<double>")
+STORED = pa.schema([("code", pa.string()), ("trade_date", pa.date32()), *((c, pa.float64()) for c in ["close", *INDICATORS]),
+                    ("last_day", pa.date32()), ("recent", pa.list_(pa.float64()))])
 FETCHED = ["fetch_id", "fetched_at", "code", "trade_date", "close", "adjustment_factor"]
 
 
-def _windows(prices: np.ndarray, n: int, count: int) -> np.ndarray:
-    """The ``n`` prices up to each of the last ``count`` ones, one row each; NaN before the first price."""
-    padded = np.concatenate([np.full(n, np.nan), prices])[-(count + n - 1):]
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, n))
-
-
-def latest_indicators(prices: np.ndarray, count: int) -> dict[str, np.ndarray]:
-    """The indicators of the last ``count`` prices; NaN where a window is short or has a gap."""
+def latest_indicators(prices: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
+    """The indicators at ``places`` of ``prices``; NaN where a window has a gap."""
     def change(n):
-        ends = _windows(prices, n + 1, count)
-        return ends[:, -1] / np.where(ends[:, 0] == 0, np.nan, ends[:, 0]) - 1
+        start = prices[places - n]
+        return prices[places] / np.where(start == 0, np.nan, start) - 1
 
-    moves = np.diff(_windows(prices, 15, count), axis=1)
+    moves = np.diff(windows(prices, places, 14), axis=1)
     gains, losses = np.maximum(moves, 0).sum(axis=1), np.maximum(-moves, 0).sum(axis=1)
-    month = _windows(prices, 25, count)
+    month = windows(prices, places, 24)
     middle, width = month.mean(axis=1), 2 * month.std(axis=1, ddof=1)
     return {
-        "ma5": _windows(prices, 5, count).mean(axis=1), "ma25": middle,
-        "ma75": _windows(prices, 75, count).mean(axis=1),
+        "ma5": windows(prices, places, 4).mean(axis=1), "ma25": middle,
+        "ma75": windows(prices, places, 74).mean(axis=1),
         "chg1": change(1), "chg5": change(5), "chg25": change(25),
-        "vol20": _windows(prices, 20, count).std(axis=1, ddof=1),
+        "vol20": windows(prices, places, 19).std(axis=1, ddof=1),
         "rsi14": 100 * gains / np.where(gains + losses == 0, np.nan, gains + losses),
         "bb_upper": middle + width, "bb_lower": middle - width}
 
 
-def extend_company(bars: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    """One company's new bars with their indicators; its last row holds the state for the next batch.
-
-    Without new bars the state is handed on in a row without a day.
-    """
-    if bars.empty:
-        return state.assign(trade_date=None).reindex(columns=[*OUTPUT, "last_day", "recent"])
-    bars = bars.sort_values("trade_date", ignore_index=True)
-    closes = bars["close"].to_numpy(float)
-    closes = np.where(np.isfinite(closes), closes, np.nan)
-    factors = bars["adjustment_factor"].fillna(1.0).to_numpy(float)
-    prices = np.empty(0) if state.empty else np.asarray(state["recent"][0], float)
-    found = []
-    # Between two splits all prices share one basis.
-    for part in np.split(np.arange(len(bars)), np.flatnonzero(factors != 1)):
-        if len(part):
-            prices = np.concatenate([prices * factors[part[0]], closes[part]])
-            found.append(pd.DataFrame(latest_indicators(prices, len(part))))
-            prices = prices[-RECENT:]
-    out = pd.concat([bars[["code", "trade_date", "close"]], pd.concat(found, ignore_index=True)], axis=1)
-    last = len(out) - 1
-    out["last_day"] = [None] * last + [out["trade_date"][last]]
-    out["recent"] = [None] * last + [prices]
-    return out
+def extend_companies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The new bars of many companies with their indicators, and a row without a day that holds each company's new state."""
+    for batch in batches:
+        company, bars = flatten_lists(batch["bars"])
+        closes, factors = (bars.field(c).to_numpy(zero_copy_only=False) for c in ("close", "adjustment_factor"))
+        factors = np.where(np.isnan(factors), 1.0, factors)
+        # The last prices of each company, with gaps before its first one.
+        recent = np.full((len(batch), RECENT), np.nan)
+        known = pc.fill_null(pc.list_value_length(batch["recent"]), 0).to_numpy(zero_copy_only=False)
+        recent[np.arange(RECENT) >= RECENT - known[:, None]] = batch["recent"].flatten().to_numpy(zero_copy_only=False)
+        # Between two splits all prices of a company share one basis.
+        starts = (np.diff(company, prepend=-1) != 0) | (factors != 1)
+        prices, places = spread_groups(np.where(np.isfinite(closes), closes, np.nan), np.cumsum(starts) - 1, RECENT)
+        first = np.flatnonzero(starts)
+        last = np.append(first[1:], len(places))[:len(first)] - 1
+        for c, factor, start, end in zip(company[first], factors[first], places[first], places[last] + 1):
+            prices[start - RECENT:start] = recent[c] * factor
+            recent[c] = prices[end - RECENT:end]
+        for at in range(0, len(places), BLOCK):
+            part = slice(at, at + BLOCK)
+            yield _rows(code=batch["code"].take(pa.array(company[part])), trade_date=bars.field("trade_date")[part],
+                        close=closes[part], **latest_indicators(prices, places[part]))
+        ends = np.arange(0, recent.size + 1, RECENT, dtype="int32")
+        yield _rows(code=batch["code"], last_day=batch["last_day"], recent=pa.ListArray.from_arrays(ends, recent.ravel()))
+
+
+def _rows(**columns) -> pa.RecordBatch:
+    """The given columns in the order of the stored ones; the others are null, and so are gaps in numbers."""
+    size = len(columns["code"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(columns[f.name], f.type, from_pandas=True) if isinstance(columns.get(f.name), np.ndarray)
+         else columns.get(f.name, pa.nulls(size, f.type)) for f in STORED], schema=STORED)
 
 
 def add_bars(batch: DataFrame, batch_id: int, store: str) -> None:
@@ -86,15 +96,18 @@ def add_bars(batch: DataFrame, batch_id: int, store: str) -> None:
     state = (spark.read.schema(ROWS).parquet(f"{store}/batch_id={batch_id - 1}").where("recent is not null")
              .select("code", "last_day", "recent") if batch_id else spark.createDataFrame([], STATE))
     bars = new_bars(batch, state.select("code", "last_day"), ["close", "adjustment_factor"])
-    (bars.groupBy("code").cogroup(state.groupBy("code")).applyInPandas(extend_company, ROWS)
-     .write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}"))
+    days = bars.groupBy("code").agg(F.sort_array(F.collect_list(F.struct(
+        "trade_date", "close", "adjustment_factor"))).alias("bars"))
+    companies = days.join(state, "code", "full").withColumn(
+        "last_day", F.coalesce(F.array_max("bars.trade_date"), "last_day"))
+    companies.mapInArrow(extend_companies, ROWS).write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
 
 
 def start_indicators(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                     files_per_batch: int = 1) -> StreamingQuery:
+                     files_per_batch: int | None = None) -> StreamingQuery:
     """Process every landed fetch file not yet seen, then stop (``availableNow``)."""
     schema = type(QUOTE_FETCHES)([QUOTE_FETCHES[c] for c in FETCHED])
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = read_landed(spark, schema, landing, files_per_batch)
     return (stream.writeStream.foreachBatch(lambda df, batch_id: add_bars(df, batch_id, store))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kabusieve.schemas import BAR_COLUMNS, QUOTE_FETCHES
+from kabusieve.streaming.landing import read_landed
 
 
 def _folder(store: str, part: str) -> str:
@@ -61,10 +62,9 @@ def append_batch(batch: DataFrame, batch_id: int, store: str) -> None:
 
 
 def start_quote_append(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                       files_per_batch: int = 1) -> StreamingQuery:
+                       files_per_batch: int | None = None) -> StreamingQuery:
     """Process every landed fetch file not yet seen, then stop (``availableNow``)."""
-    stream = (spark.readStream.schema(QUOTE_FETCHES).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
+    stream = read_landed(spark, QUOTE_FETCHES, landing, files_per_batch)
     return (stream.writeStream
             .foreachBatch(lambda df, batch_id: append_batch(df, batch_id, store))
             .option("checkpointLocation", checkpoint)

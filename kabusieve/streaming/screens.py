@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kabusieve.operators.screens import restrict_to, screen_at
 from kabusieve.schemas import STATEMENTS
+from kabusieve.streaming.landing import read_landed
 
 STATES = "code string, disclosed_date date, tier string, batch_id long"
 
@@ -33,9 +34,9 @@ def add_filings(batch: DataFrame, batch_id: int, store: str) -> None:
 
 
 def start_screen_changes(spark: SparkSession, landing: str, store: str, checkpoint: str,
-                         files_per_batch: int = 1) -> StreamingQuery:
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Process every landed file of filings not yet seen, then stop (``availableNow``)."""
-    stream = spark.readStream.schema(STATEMENTS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = read_landed(spark, STATEMENTS, landing, files_per_batch)
     return (stream.writeStream.foreachBatch(lambda df, batch_id: add_filings(df, batch_id, store))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kabusieve.operators.filings import PERIOD_DOC_MARKER
 from kabusieve.schemas import STATEMENTS
+from kabusieve.streaming.landing import read_landed
 
 COLUMNS = [f.name for f in STATEMENTS]
 
@@ -34,9 +35,8 @@ def _upsert(batch: DataFrame, batch_id: int, table: str) -> None:
 
 
 def start_latest_revisions(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                           files_per_batch: int = 1) -> StreamingQuery:
-    stream = (spark.readStream.schema(STATEMENTS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
+                           files_per_batch: int | None = None) -> StreamingQuery:
+    stream = read_landed(spark, STATEMENTS, landing, files_per_batch)
     return (latest_revisions(stream).writeStream.outputMode("update")
             .foreachBatch(lambda df, batch_id: _upsert(df, batch_id, table))
             .option("checkpointLocation", checkpoint)

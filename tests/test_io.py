@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from kabusieve.operators.types import narrow_integers
-from kabusieve.schemas import API_RESPONSES, LISTED, STATEMENTS
+from kabusieve.plans import streams
+from kabusieve.schemas import API_RESPONSES, LISTED, QUOTE_FETCHES, STATEMENTS
 from kabusieve.sinks import files, snapshots
 from kabusieve.sources import delimited, encodings, responses
 from kabusieve.streaming import quotes as qs
@@ -311,3 +312,22 @@ def test_report_written_in_order_and_not_when_empty(spark):
     assert back == [("C", "eps_only"), ("A", "all"), ("B", "all")]
     assert not snapshots.write_report(report.limit(0), os.path.join(folder, "empty"))
     assert not os.path.exists(os.path.join(folder, "empty"))
+
+
+def land_apart(spark, rows, schema, landing):
+    """One file for each row."""
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(landing)
+
+
+def batches(spark, store):
+    return {r[0] for r in spark.read.parquet(store).select("batch_id").distinct().collect()}
+
+
+def test_a_batch_of_indicators_takes_all_files_that_have_landed(spark):
+    folder = scratch()
+    rows = [fetch(n, f"2025-01-0{n + 1}T00:00:00", "A", f"2025-01-0{n}") for n in (1, 2, 3)]
+    land_apart(spark, rows, QUOTE_FETCHES, f"{folder}/landing")
+    got = streams.indicators_stream(spark, f"{folder}/landing", folder=f"{folder}/job")
+    assert got.count() == 3
+    assert batches(spark, f"{folder}/job/store") == {0}
