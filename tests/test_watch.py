@@ -118,6 +118,13 @@ def test_outliers_are_single_wrong_prices_not_new_levels(spark):
     assert got[0].score == got[1].score == pytest.approx(0.6745 * (1010 - 101) / 1.01)
 
 
+def test_outliers_need_no_window_of_rows_for_each_price(spark):
+    rows = [("A", START + dt.timedelta(days=i), 900.0 if i == 3 else 100.0) for i in range(9)]
+    got = outliers.price_outliers(spark.createDataFrame(rows, "code string, trade_date date, adj_close double"))
+    assert [(r.trade_date, r.median_price, r.spread) for r in got.collect()] == [(rows[3][1], 100.0, 1.0)]
+    assert "Window" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_expected_results_follow_the_companys_own_delays(spark):
     def report(code, end, kind, delay, **more):
         return filing(code, end, period_type=kind, doc_type=f"{kind}FinancialStatements_Consolidated_JP",
