@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kabusieve.operators.filings import filter_quarterly
 from kabusieve.operators.screens import restrict_to, screen_at
 from kabusieve.schemas import STATEMENTS
 from kabusieve.streaming.landing import read_landed
@@ -23,7 +24,9 @@ def add_filings(batch: DataFrame, batch_id: int, store: str) -> None:
     spark, filings = batch.sparkSession, f"{store}/filings"
     batch.write.mode("overwrite").parquet(f"{filings}/batch_id={batch_id}")
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATEMENTS)
-    stored = spark.read.schema(f"{columns}, batch_id long").parquet(filings).where(F.col("batch_id") <= batch_id)
+    # Filings that the screen doesn't read change no state, so their days need no screen.
+    stored = filter_quarterly(spark.read.schema(f"{columns}, batch_id long").parquet(filings)).where(
+        F.col("batch_id") <= batch_id)
     since = stored.where(F.col("batch_id") == batch_id).groupBy("code").agg(F.min("disclosed_date").alias("_since"))
     known = restrict_to(stored, since)
     days = known.join(since, "code").where(F.col("disclosed_date") >= F.col("_since")).select(

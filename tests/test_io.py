@@ -331,3 +331,12 @@ def test_a_batch_of_indicators_takes_all_files_that_have_landed(spark):
     got = streams.indicators_stream(spark, f"{folder}/landing", folder=f"{folder}/job")
     assert got.count() == 3
     assert batches(spark, f"{folder}/job/store") == {0}
+
+
+def test_only_filings_that_the_screen_reads_are_screened(spark):
+    folder = scratch()
+    rows = [filing("A", "2024-12-31"), filing("A", "2025-03-31", doc_type="EarnForecastRevision"), filing("B", "2024-12-31", doc_type="Other")]
+    land_apart(spark, rows, STATEMENTS, f"{folder}/landing")
+    assert streams.screen_change_stream(spark, f"{folder}/landing", folder=f"{folder}/job").collect() == []
+    states = spark.read.parquet(f"{folder}/job/store/states").collect()
+    assert [(r.code, r.disclosed_date, r.tier, r.batch_id) for r in states] == [("A", rows[0][1], None, 0)]
