@@ -340,3 +340,12 @@ def test_only_filings_that_the_screen_reads_are_screened(spark):
     assert streams.screen_change_stream(spark, f"{folder}/landing", folder=f"{folder}/job").collect() == []
     states = spark.read.parquet(f"{folder}/job/store/states").collect()
     assert [(r.code, r.disclosed_date, r.tier, r.batch_id) for r in states] == [("A", rows[0][1], None, 0)]
+
+
+def test_a_batch_of_revisions_takes_all_files_that_have_landed(spark):
+    folder = scratch()
+    rows = [filing("A", "2025-03-31", eps=str(n), disclosure_no=n, doc_type=quarter_doc("1Q")) for n in (2, 3, 1)]
+    land_apart(spark, rows, STATEMENTS, f"{folder}/landing")
+    got = streams.statements_stream_latest(spark, f"{folder}/landing", folder=f"{folder}/job").collect()
+    assert [r.eps for r in got] == ["3"]
+    assert batches(spark, f"{folder}/job/latest") == {0}
