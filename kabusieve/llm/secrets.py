@@ -18,7 +18,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kabusieve.llm.sampling import bounded_sample
 from kabusieve.llm.storage import free_name, materialize
 
 #: Names that secrets are assigned to.
@@ -199,17 +198,17 @@ def label_clear_cases(candidates: DataFrame, words: str) -> DataFrame:
         wordy & ~named | code | before.rlike(DIGEST) | ~mixed & ~(named & quoted) | before.rlike(r"[/\\@.]$"), 0))
 
 
-def fit_forest(findings: DataFrame, words: str, trees: int = 12, depth: int = 6, sample_rows: int = 20_000):
+def fit_forest(findings: DataFrame, words: str, trees: int = 12, depth: int = 6):
     """Learn from labelled ``findings`` and return a function from a candidate to its probability of being a secret.
 
-    ``findings`` are candidates with ``is_secret`` (1, 0, or null: not used); about
-    ``sample_rows`` at most are used.  Invented examples join them and weigh as much
-    as all of them, half of it for secrets, so that frequent kinds don't outvote rare ones.  The
+    ``findings`` are candidates with ``is_secret`` (1, 0, or null: not used).  Invented
+    examples join them and weigh as much as all of them, half of it for secrets, so that
+    frequent kinds don't outvote rare ones.  The
     returned function builds a column expression, so candidates can be judged where
     they are.
     """
     columns = ["candidate", "before", "after", "is_secret"]
-    known = materialize(bounded_sample(findings.where("is_secret in (0, 1)"), sample_rows).select(*columns), "findings")
+    known = materialize(findings.where("is_secret in (0, 1)").select(*columns), "findings")
     examples = _examples()
     kind = "array<struct<candidate:string,before:string,after:string,is_secret:int>>"
     invented = findings.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(examples)), kind)))
@@ -239,28 +238,29 @@ def _vote(node, numbers: Column) -> Column:
         _vote(node.rightChild(), numbers))
 
 
-def learn_secrets(docs: DataFrame, text_col: str = "text", sample_docs: int = 10_000):
-    """Fit a forest on the clear cases among the candidates of about ``sample_docs`` texts at most.
+def learn_secrets(docs: DataFrame, candidates: DataFrame, text_col: str = "text"):
+    """Fit a forest on the clear cases among the ``candidates`` of ``docs``.
 
-    Their most frequent words are its dictionary.  Returns what ``fit_forest`` returns.
+    The most frequent words of all texts are its dictionary.  Returns what ``fit_forest`` returns.
     """
-    sample = materialize(bounded_sample(docs.select(F.col(text_col).alias("text")), sample_docs), "sampled_texts")
-    words = frequent_words(sample)
-    return fit_forest(label_clear_cases(find_candidates(sample, "text"), words), words)
+    words = frequent_words(docs, text_col)
+    return fit_forest(label_clear_cases(candidates, words), words)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All candidates of ``docs`` with their ``probability`` of being a secret."""
-    probability = learn_secrets(docs, text_col)
-    return find_candidates(docs, id_col, text_col).withColumn("probability", probability(F.struct("candidate", "before", "after")))
+    found = materialize(find_candidates(docs, id_col, text_col), "candidates")
+    probability = learn_secrets(docs, found, text_col)
+    return found.withColumn("probability", probability(F.struct("candidate", "before", "after")))
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """``docs`` with each secret in the text column replaced; all other values stay.
 
-    Every text is searched once and changed where it lies: no row moves.
+    Every text is searched once to learn from it, and once more to change it where it lies: no row moves.
     """
-    probability = learn_secrets(docs, text_col)
+    texts = docs.select(F.lit(0).alias("doc_id"), F.col(text_col).alias("text"))
+    probability = learn_secrets(texts, find_candidates(texts))
     parts = free_name(docs, "parts")
     between = F.col(parts)["between"]
     clean = F.transform(_candidates(F.col(parts)), lambda found: F.concat(between[found["place"]], F.when(

@@ -228,3 +228,13 @@ def test_dealing_with_secrets_runs_no_python(spark):
     docs = documents(spark, [f'password: "{invented_key(1)}"', "1234567890123456"])
     plan = secrets.redact_secrets(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+@pytest.mark.parametrize("use", [secrets.find_secrets])
+def test_secrets_are_learned_from_every_text(spark, monkeypatch, use):
+    # The passwords are made up for the test.
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat(F.lit('password = "x7'), "id", F.lit('"')).alias("text"))
+    learned = []
+    monkeypatch.setattr(secrets, "fit_forest", lambda found, words: learned.append(found.where("is_secret = 1").count()) or (
+        lambda candidate: F.lit(1.0)))
+    assert use(docs).count() == 21_000 and learned == [21_000]
