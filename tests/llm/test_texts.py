@@ -230,7 +230,7 @@ def test_dealing_with_secrets_runs_no_python(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("use", [secrets.find_secrets])
+@pytest.mark.parametrize("use", [secrets.find_secrets, secrets.redact_secrets])
 def test_secrets_are_learned_from_every_text(spark, monkeypatch, use):
     # The passwords are made up for the test.
     docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat(F.lit('password = "x7'), "id", F.lit('"')).alias("text"))
