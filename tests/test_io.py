@@ -349,3 +349,14 @@ def test_a_batch_of_revisions_takes_all_files_that_have_landed(spark):
     got = streams.statements_stream_latest(spark, f"{folder}/landing", folder=f"{folder}/job").collect()
     assert [r.eps for r in got] == ["3"]
     assert batches(spark, f"{folder}/job/latest") == {0}
+
+
+def test_a_batch_stores_only_revisions_newer_than_the_stored_ones(spark):
+    folder = scratch()
+    for n in (2, 1, 3):
+        row = filing("A", "2025-03-31", eps=str(n), disclosure_no=n, doc_type=quarter_doc("1Q"))
+        land_apart(spark, [row], STATEMENTS, f"{folder}/landing")
+        got = streams.statements_stream_latest(spark, f"{folder}/landing", folder=f"{folder}/job").collect()
+        assert [r.eps for r in got] == [str(max(n, 2))]
+    assert batches(spark, f"{folder}/job/latest") == {0, 2}
+    assert not os.path.exists(f"{folder}/job/checkpoint/state")
