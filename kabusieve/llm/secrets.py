@@ -9,6 +9,7 @@ be part of and the words beside it.
 """
 
 import json
+import math
 import random
 import string
 from itertools import product
@@ -150,11 +151,14 @@ def _share(text: Column, pattern: str) -> Column:
 
 
 def features(found: Column, words: str) -> Column:
-    """Numbers that describe a candidate, given as a struct with the strings beside it; ``words`` is a pattern of known ones."""
+    """Numbers that describe a candidate, given as a struct with the strings beside it; ``words`` is a pattern of known ones.
+
+    They are rounded, so that few different values are to be compared however many candidates there are.
+    """
     text, before, after = found["candidate"], found["before"], found["after"]
     flag = lambda condition: condition.cast("double")
-    return F.array(
-        F.length(text).cast("double"),
+    numbers = F.array(
+        F.log2(F.length(text)),
         F.length(F.regexp_replace(text, "[a-z]+|[A-Z]+|[0-9]+", "#")) / F.length(text),  # changes between kinds
         _share(text, "[0-9]"),
         _share(text, "[A-Z]"),
@@ -178,6 +182,7 @@ def features(found: Column, words: str) -> Column:
         flag(before.rlike(r"://[^\s:/@]*:$") & after.startswith("@")),
         flag(text.rlike("[-_./]")),
     )
+    return F.transform(numbers, lambda number: F.round(number, 2))
 
 
 def label_clear_cases(candidates: DataFrame, words: str) -> DataFrame:
@@ -203,22 +208,25 @@ def fit_forest(findings: DataFrame, words: str, trees: int = 12, depth: int = 6)
 
     ``findings`` are candidates with ``is_secret`` (1, 0, or null: not used).  Invented
     examples join them and weigh as much as all of them, half of it for secrets, so that
-    frequent kinds don't outvote rare ones.  The
-    returned function builds a column expression, so candidates can be judged where
-    they are.
+    frequent kinds don't outvote rare ones.  Every tree learns from all of them, and so
+    do the thresholds that it can choose from.  The returned function builds a column
+    expression, so candidates can be judged where they are.
     """
     columns = ["candidate", "before", "after", "is_secret"]
     known = materialize(findings.where("is_secret in (0, 1)").select(*columns), "findings")
     examples = _examples()
     kind = "array<struct<candidate:string,before:string,after:string,is_secret:int>>"
     invented = findings.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(examples)), kind)))
-    weight = max(known.count() / len(examples), 1.0)
+    size = known.count()
+    weight = max(size / len(examples), 1.0)
     share = sum(e["is_secret"] for e in examples) / len(examples)
     even = F.when(F.col("is_secret") == 1, weight / 2 / share).otherwise(weight / 2 / (1 - share))
     described = known.withColumn("weight", F.lit(1.0)).union(invented.withColumn("weight", even)).select(
         array_to_vector(features(F.struct("candidate", "before", "after"), words)).alias("features"),
         F.col("is_secret").cast("double").alias("label"), "weight")
-    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=11, weightCol="weight", featureSubsetStrategy="0.5").fit(described)
+    bins = max(32, math.isqrt(size + len(examples)) + 1)  # thresholds are looked for in as many rows as its square
+    model = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, bootstrap=False, seed=11, weightCol="weight",
+                                   featureSubsetStrategy="0.5").fit(described)
     roots = [tree._java_obj.rootNode() for tree in model.trees]
 
     def probability(found: Column) -> Column:

@@ -224,6 +224,19 @@ def test_secrets_without_findings(spark):
     assert [r.text for r in secrets.redact_secrets(documents(spark, ["plain", None])).orderBy("doc_id").collect()] == ["plain", None]
 
 
+def test_every_finding_shapes_the_forest(spark):
+    """A forest that draws some of the findings depends on where they lie."""
+    # Candidates and labels are made up for the test.
+    found = spark.range(12000).selectExpr(
+        "id", "substr(sha2(string(id), 256), 1, 16 + id % 40) as candidate", "if(id % 3 = 0, 'key = ', 'see ') as before", "'' as after",
+        "int(crc32(string(id)) % 4 = 0 or id % 7 = 0) as is_secret")
+    votes = []
+    for spread in (found.repartition(3, "candidate"), found.orderBy(F.desc("id")).coalesce(1)):
+        probability = secrets.fit_forest(spread, "(?i)word")
+        votes.append(dict(found.select("id", probability(F.struct("candidate", "before", "after"))).collect()))
+    assert votes[0] == pytest.approx(votes[1])
+
+
 def test_dealing_with_secrets_runs_no_python(spark):
     docs = documents(spark, [f'password: "{invented_key(1)}"', "1234567890123456"])
     plan = secrets.redact_secrets(docs)._jdf.queryExecution().executedPlan().toString()
